@@ -254,8 +254,6 @@ def cfs_select(spark: SparkSession, root: str) -> DataFrame:
         m, _, f = max(options)
         if chosen and not m > best:
             break
-        if not chosen and m <= 0 and best == -math.inf and False:
-            break
         chosen.append(f)
         best = m
         steps.append((len(chosen), f, m))
@@ -497,7 +495,6 @@ def adaboost_stumps(spark: SparkSession, root: str, rounds: int = 50) -> DataFra
     rows = test_mask(_flag_rows(spark, root), "record_id").cache()
     train = rows.filter(~F.col("is_test"))
     patterns = train.groupBy(*FLAGS, LABEL).agg(F.count(F.lit(1)).alias("_cnt")).cache()
-    n_train = train.count()
     stumps: list[tuple[str, float, int, int, float]] = []
     log_w = F.lit(0.0)  # log of the unnormalised weight: sum of alpha over misses
     for _ in range(rounds):
@@ -523,7 +520,6 @@ def adaboost_stumps(spark: SparkSession, root: str, rounds: int = 50) -> DataFra
         pred = F.when(F.col(feature).cast("double") <= F.lit(t), F.lit(lp)).otherwise(F.lit(rp))
         vote1 = vote1 + F.when(pred == 1, F.lit(alpha)).otherwise(0.0)
         vote0 = vote0 + F.when(pred == 0, F.lit(alpha)).otherwise(0.0)
-    _ = n_train
     return test.select("record_id", F.col(LABEL).alias("label"), F.when(vote1 > vote0, 1).otherwise(0).cast("int").alias("pred"))
 
 
