@@ -70,12 +70,12 @@ def grouped_moments(df: DataFrame, group: str, features: list[str], target: str,
         vec.setdefault(r["_g"], np.zeros(width))[r["i"]] = r["v"]
     for g, v in vec.items():
         o = 0
-        n = v[o]; o += 1
+        n = float(v[o]); o += 1
         sx = v[o : o + p]; o += p
-        sy = v[o]; o += 1
+        sy = float(v[o]); o += 1
         sxx = v[o : o + p * p].reshape(p, p); o += p * p
         sxy = v[o : o + p]; o += p
-        syy = v[o]
+        syy = float(v[o])
         out[g] = Moments(n, sx, sy, sxx, sxy, syy)
     return out
 
@@ -149,43 +149,100 @@ def lasso_objective(st: Standardised, beta: np.ndarray, lam: float) -> float:
     return 0.5 * (st.cyy - 2 * st.b @ beta + beta @ st.c @ beta) + lam * np.abs(beta).sum()
 
 
-def lasso_path(st: Standardised, lambdas: list[float], tol: float = 1e-9, max_sweeps: int = 100_000) -> list[np.ndarray]:
-    """Minimisers of RSS/(2n) + lambda |b|_1 by cyclic coordinate descent on the Gram
-    matrix, warm-started along decreasing lambda, each to a relative objective
-    tolerance ``tol``. Sweeps visit the active set until it converges, then check all
-    coordinates."""
+def _active_set_solution(st: Standardised, beta: np.ndarray, lam: float) -> np.ndarray | None:
+    """The exact lasso minimiser for the active set and signs of ``beta``, if those
+    are the right ones: solve C_AA x = b_A - lam s_A and check that the signs hold and
+    that every inactive coordinate satisfies |b_j - (C x)_j| <= lam."""
+    active = np.nonzero(beta)[0]
+    if len(active) == 0:
+        return None
+    signs = np.sign(beta[active])
+    x, *_ = np.linalg.lstsq(st.c[np.ix_(active, active)], st.b[active] - lam * signs, rcond=None)
+    if np.any(np.sign(x) != signs):
+        return None
+    cand = np.zeros_like(beta)
+    cand[active] = x
+    grad = st.b - st.c @ cand
+    inactive = np.ones(len(beta), dtype=bool)
+    inactive[active] = False
+    if np.any(np.abs(grad[inactive]) > lam * (1 + 1e-9) + 1e-12):
+        return None
+    return cand
+
+
+def lasso_path(st: Standardised, lambdas: list[float], tol: float = 1e-9, max_sweeps: int = 20_000, refine_every: int = 5) -> list[np.ndarray]:
+    """Minimisers of RSS/(2n) + lambda |b|_1, warm-started along decreasing lambda,
+    each to a relative objective tolerance ``tol``.
+
+    Cyclic coordinate descent on the Gram matrix finds the active set and signs;
+    every few sweeps the exact solution on that active set is tried (a p x p solve),
+    which ends the search as soon as the set is right. Correlated predictors such as
+    pairwise products make plain coordinate descent crawl, which this avoids."""
     c, b = st.c, st.b
     p = len(b)
     diag = np.diag(c).copy()
     diag[diag <= 0] = 1.0
+    rows = [np.ascontiguousarray(c[j]) for j in range(p)]
+    bl, dl = b.tolist(), diag.tolist()
     beta = np.zeros(p)
-    grad_part = c @ beta  # c beta, kept up to date
-    out = []
-    order = sorted(range(len(lambdas)), key=lambda i: -lambdas[i])
+    grad_part = c @ beta
     results: dict[int, np.ndarray] = {}
-    for li in order:
+    for li in sorted(range(len(lambdas)), key=lambda i: -lambdas[i]):
         lam = lambdas[li]
         f_old = lasso_objective(st, beta, lam)
-        full = True
-        for _ in range(max_sweeps):
-            idx = range(p) if full else np.nonzero(beta)[0]
-            for j in idx:
-                r = b[j] - grad_part[j] + diag[j] * beta[j]
-                new = np.sign(r) * max(abs(r) - lam, 0.0) / diag[j]
-                delta = new - beta[j]
-                if delta != 0.0:
-                    grad_part += delta * c[:, j]
-                    beta[j] = new
+        coef = beta.tolist()
+        for sweep in range(1, max_sweeps + 1):
+            for j in range(p):
+                bj = coef[j]
+                r = bl[j] - float(grad_part[j]) + dl[j] * bj
+                if r > lam:
+                    new = (r - lam) / dl[j]
+                elif r < -lam:
+                    new = (r + lam) / dl[j]
+                else:
+                    new = 0.0
+                if new != bj:
+                    grad_part += (new - bj) * rows[j]
+                    coef[j] = new
+            beta = np.array(coef)
             f_new = lasso_objective(st, beta, lam)
-            converged = abs(f_old - f_new) <= tol * max(abs(f_new), 1e-300)
+            if abs(f_old - f_new) <= tol * max(abs(f_new), 1e-300):
+                break
             f_old = f_new
-            if converged:
-                if full:
+            if sweep % refine_every == 0:
+                cand = _active_set_solution(st, beta, lam)
+                if cand is not None and lasso_objective(st, cand, lam) <= f_new:
+                    beta = cand
+                    grad_part = c @ beta
                     break
-                full = True
-            else:
-                full = False if full else full
         results[li] = beta.copy()
-    for i in range(len(lambdas)):
-        out.append(results[i])
-    return out
+    return [results[i] for i in range(len(lambdas))]
+
+
+def paths_on_spark(spark, problems: dict[str, Standardised], lambdas: list[float], solver: str) -> dict[str, list[np.ndarray]]:
+    """Solve the penalty path of each named problem in its own Spark task.
+
+    Each problem is the p x p standardised Gram statistics of one fit (a fold's
+    training rows, or all training rows), so the tasks ship model-sized data only;
+    cross-validation fits, which are independent, then run in parallel."""
+    solve = {"lasso": lasso_path, "ridge": ridge_path}[solver]
+    rows = []
+    for name, st in problems.items():
+        rows.append((name, st.c.ravel().tolist(), st.b.tolist(), float(st.cyy), int(len(st.b))))
+    pdf = pd.DataFrame(rows, columns=["fit", "c", "b", "cyy", "p"])
+    df = spark.createDataFrame(pdf, "fit string, c array<double>, b array<double>, cyy double, p int")
+    df = df.repartition(len(rows), "fit")
+    lam_list = list(lambdas)
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        r = group.iloc[0]
+        p = int(r["p"])
+        st = Standardised(np.ones(p, dtype=bool), np.zeros(p), np.ones(p), 0.0, np.asarray(r["c"], dtype="float64").reshape(p, p), np.asarray(r["b"], dtype="float64"), float(r["cyy"]))
+        coefs = solve(st, lam_list)
+        return pd.DataFrame({"fit": [r["fit"]] * len(coefs), "i": list(range(len(coefs))), "coef": [c.tolist() for c in coefs]})
+
+    out = df.groupBy("fit").applyInPandas(run, "fit string, i int, coef array<double>").collect()
+    result: dict[str, list] = {name: [None] * len(lam_list) for name in problems}
+    for r in out:
+        result[r["fit"]][r["i"]] = np.asarray(r["coef"], dtype="float64")
+    return result
