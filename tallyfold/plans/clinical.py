@@ -118,7 +118,29 @@ def clinical_integer_matrix(spark: SparkSession, root: str) -> DataFrame:
     return kept
 
 
+# Class histogram per target, as DuckDB SQL over the patient_records table.
+CLASS_BALANCE_SQL = """
+WITH rec AS (SELECT DISTINCT ON (record_id) * FROM patient_records),
+long AS (
+    SELECT 'y_fibrillation' AS target, CAST(y_fibrillation AS INTEGER) AS label FROM rec
+    UNION ALL SELECT 'y_rupture', CAST(y_rupture AS INTEGER) FROM rec
+    UNION ALL SELECT 'y_relapse', CAST(y_relapse AS INTEGER) FROM rec
+    UNION ALL SELECT 'y_heart_failure', CAST(y_heart_failure AS INTEGER) FROM rec
+    UNION ALL SELECT 'lethal_outcome', CAST(lethal_outcome AS INTEGER) FROM rec
+),
+counts AS (
+    SELECT target, label, COUNT(*) AS n FROM long WHERE label IS NOT NULL GROUP BY target, label
+)
+SELECT target, label, n,
+       n / SUM(n) OVER (PARTITION BY target) AS share,
+       ROW_NUMBER() OVER (PARTITION BY target ORDER BY n DESC, label ASC) = 1 AS is_majority
+FROM counts
+"""
+
+
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Per target and label: count, share of labelled records, and the majority
+    class (largest count, ties to the smallest label)."""
     rec = records(spark, root)
     stack = F.explode(F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).cast("int").alias("label")) for t in TARGETS]))
     long = rec.select(stack.alias("s")).select("s.target", "s.label").filter(F.col("label").isNotNull())

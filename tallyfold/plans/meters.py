@@ -64,6 +64,16 @@ def meter_period_slice(spark: SparkSession, root: str, start: tuple[int, int] =
     return period_filter(readings(spark, root), start, end)
 
 
+# Season name to code per reading, as DuckDB SQL over meter_days.
+SEASON_CODES_SQL = """
+SELECT DISTINCT reading_id,
+       CASE lower(trim(season))
+           WHEN 'summer' THEN 0 WHEN 'autumn' THEN 1 WHEN 'winter' THEN 2 WHEN 'spring' THEN 3
+       END AS season_code
+FROM meter_days
+"""
+
+
 def season_codes(spark: SparkSession, root: str) -> DataFrame:
     return distinct_readings(spark, root).select("reading_id", season_code("season").alias("season_code"))
 
@@ -88,6 +98,18 @@ def cyclic_calendar_encoding(spark: SparkSession, root: str) -> DataFrame:
     return cal.select("year", "day_of_year", day_sin.alias("day_sin"), day_cos.alias("day_cos"), week_sin.alias("week_sin"), week_cos.alias("week_cos"))
 
 
+# Labelled normal and anomalous days per meter, as DuckDB SQL over meter_flags.
+ANOMALY_LABEL_SUMMARY_SQL = """
+SELECT meter_id,
+       COUNT(*) AS total,
+       COUNT(*) FILTER (WHERE anomaly_label = 1) AS normal,
+       COUNT(*) FILTER (WHERE anomaly_label = -1) AS anomalous,
+       COUNT(*) FILTER (WHERE anomaly_label = -1) / COUNT(*) AS anomaly_ratio
+FROM meter_flags
+GROUP BY meter_id
+"""
+
+
 def anomaly_label_summary(spark: SparkSession, root: str) -> DataFrame:
     f = read_table(spark, root, "meter_flags")
     return f.groupBy("meter_id").agg(

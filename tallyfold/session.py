@@ -16,10 +16,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tallyfold") -> SparkSession:
-    """A session with the settings the library assumes: UTC, AQE, Arrow, no UI."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "tallyfold", checkpoint_dir: str | None = None) -> SparkSession:
+    """A session with the settings the library assumes: UTC, AQE, Arrow, no UI.
+
+    ``checkpoint_dir`` sets ``spark.checkpoint.dir`` (a shared folder on a cluster)."""
+    builder = SparkSession.builder
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
@@ -46,18 +51,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered, so local runs and tests work without set-up. On a cluster an unset
     value is an error: a machine-local folder would not survive executor loss.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if not current:
-        current = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if current:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(current)
         return current
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
     folder = tempfile.mkdtemp(prefix="tallyfold-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def work_dir(spark: SparkSession, label: str) -> str:
