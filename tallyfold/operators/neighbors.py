@@ -46,6 +46,17 @@ def _prepare(query: DataFrame, corpus: DataFrame, group: list[str], qid: str, qv
     return q, c
 
 
+def empty_frame(schema: T.StructType) -> pd.DataFrame:
+    """A zero-row frame whose columns carry the schema's types (Arrow cannot convert
+    untyped empty columns to strings)."""
+    numeric = {T.IntegerType: "int32", T.LongType: "int64", T.DoubleType: "float64", T.FloatType: "float32"}
+    cols = {}
+    for f in schema.fields:
+        dtype = next((v for k, v in numeric.items() if isinstance(f.dataType, k)), None)
+        cols[f.name] = pd.Series([], dtype=dtype) if dtype else pd.Series([], dtype=object).astype(str)
+    return pd.DataFrame(cols)
+
+
 def _stack(series) -> np.ndarray:
     if len(series) == 0:
         return np.zeros((0, 0))
@@ -83,7 +94,7 @@ def knn_join(
 
     def local_topk(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(cdf) == 0:
-            return pd.DataFrame({f.name: [] for f in schema.fields})
+            return empty_frame(schema)
         Q = _stack(qdf["_qv"])
         C = _stack(cdf["_cv"])
         cid_arr = cdf["_c"].to_numpy()
@@ -117,6 +128,8 @@ def knn_join(
                 out_c.extend(cid_arr[sel])
                 out_k.extend(key_arr[sel])
                 out_d.extend(d[order])
+        if not out_q:
+            return empty_frame(schema)
         res = pd.DataFrame({"_q": out_q, "_c": out_c, "_k": out_k, "dist": np.asarray(out_d, dtype="float64")})
         for g in group:
             res[g] = qdf[g].iloc[0]
@@ -148,7 +161,7 @@ def radius_pairs(
 
     def local_pairs(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
         if len(qdf) == 0 or len(cdf) == 0:
-            return pd.DataFrame({f.name: [] for f in schema.fields})
+            return empty_frame(schema)
         Q = _stack(qdf["_qv"])
         C = _stack(cdf["_cv"])
         qa = qdf["_q"].to_numpy()
@@ -167,6 +180,8 @@ def radius_pairs(
             out_a.extend(qa[s + ii[ok]])
             out_b.extend(cb[jj[ok]])
             out_d.extend(d[ok])
+        if not out_a:
+            return empty_frame(schema)
         res = pd.DataFrame({"a": out_a, "b": out_b, "distance": np.asarray(out_d, dtype="float64")})
         for g in group:
             res[g] = qdf[g].iloc[0]
