@@ -11,6 +11,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -576,3 +579,56 @@ def _best_stump(weighted: DataFrame, total: float):
     right_pred = 1 if w1r > wr - w1r else 0
     miss = (wl - w1l if left_pred == 1 else w1l) + (wr - w1r if right_pred == 1 else w1r)
     return FLAGS[idx], t, left_pred, right_pred, float(miss / total)
+
+
+# Library models ----------------------------------------------------------------
+
+
+def _model_table(spark: SparkSession, root: str) -> DataFrame:
+    """Labelled records with flags and lab values (zero sentinels as missing, filled
+    with training medians), a ``features`` vector and the hashed ``is_test`` mask."""
+    rec = records(spark, root).filter(F.col(LABEL).isNotNull()).select(
+        "record_id", *[F.col(c).cast("double") for c in FLAGS + LABS], F.col(LABEL).cast("double").alias("label")
+    )
+    df = prepare.missing_to_null(test_mask(rec, "record_id"), ZERO_MISSING)
+    cols = FLAGS + LABS
+    fills = prepare.fit_fill(df.filter(~F.col("is_test")), cols, "median")
+    filled = prepare.apply_fill(df, fills)
+    return VectorAssembler(inputCols=cols, outputCol="features", handleInvalid="keep").transform(filled).cache()
+
+
+def _scored(model, test: DataFrame) -> DataFrame:
+    return model.transform(test).select("record_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("pred"))
+
+
+def cart_classify(spark: SparkSession, root: str, max_depth: int = 5) -> DataFrame:
+    """MLlib entropy decision tree on flags and lab values, fitted on the training
+    part; (record_id, label, pred) for the test part."""
+    df = _model_table(spark, root)
+    tree = DecisionTreeClassifier(impurity="entropy", maxDepth=max_depth, seed=221)
+    return _scored(tree.fit(df.filter(~F.col("is_test"))), df.filter("is_test"))
+
+
+def random_forest_classify(spark: SparkSession, root: str, n_trees: int = 100) -> DataFrame:
+    """100 bagged entropy trees, each split choosing among sqrt(p) random features;
+    (record_id, label, pred) for the test part. Trees are grown by MLlib from
+    distributed histograms, so no tree needs its rows on one machine."""
+    df = _model_table(spark, root)
+    forest = RandomForestClassifier(
+        impurity="entropy", numTrees=n_trees, featureSubsetStrategy="sqrt", bootstrap=True, maxDepth=10, seed=221
+    )
+    return _scored(forest.fit(df.filter(~F.col("is_test"))), df.filter("is_test"))
+
+
+def kmeans_sweep(spark: SparkSession, root: str, ks: tuple[int, ...] = (2, 3, 4, 5, 6)) -> DataFrame:
+    """(k, cluster, size, cost): MLlib k-means on standardised measures for each k,
+    with cluster sizes and the within-cluster sum of squared distances."""
+    data = VectorAssembler(inputCols=MEASURES, outputCol="features").transform(_pca_matrix(spark, root)).select("features").cache()
+    out = None
+    for k in ks:
+        model = KMeans(k=k, seed=221, maxIter=50).fit(data)
+        cost = float(model.summary.trainingCost)
+        sizes = model.transform(data).groupBy(F.col("prediction").alias("cluster")).agg(F.count(F.lit(1)).alias("size"))
+        part = sizes.select(F.lit(k).alias("k"), F.col("cluster").cast("int"), "size", F.lit(cost).alias("cost"))
+        out = part if out is None else out.unionByName(part)
+    return out
