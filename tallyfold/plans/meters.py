@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from ..functions.columns import SEASON_CODES, days_in_year, iso_week, iso_weekday, ordinal_date, season_code
 from ..operators import anomaly, cluster, prepare
 from ..operators.metrics import detection_counts
+from ..streaming import latest
 from ..session import read_table, work_dir
 from ..sources.tables import latest_per_key, merge_latest, read_snapshot
 
@@ -150,6 +151,19 @@ def meter_days_quarantine(spark: SparkSession, root: str) -> DataFrame:
     return bad.select("reading_id", "meter_id", "reasons")
 
 
+def meter_days_stream_latest(spark: SparkSession, root: str) -> DataFrame:
+    """Latest reading per (meter, day) maintained by a file stream over meter_days:
+    each micro-batch is merged into a snapshot table, progress is checkpointed, and
+    the final snapshot is returned once all available files are processed."""
+    base = work_dir(spark, "meter-stream")
+    source = os.path.join(root, "meter_days.parquet")
+    schema = spark.read.parquet(source).select(*COLUMNS).schema
+    stream = latest.parquet_stream(spark, source, schema)
+    query = latest.start_latest(stream.select(*COLUMNS), os.path.join(base, "table"), KEY, ["loaded_at", "reading_id"], os.path.join(base, "checkpoint"))
+    query.awaitTermination()
+    return read_snapshot(spark, os.path.join(base, "table")).select(*COLUMNS)
+
+
 def meter_days_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge the readings into a persistent current table in two load batches, then
     merge the same input again; the latest load per (meter, day) wins each time."""
