@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import naive_bayes as nb
-from ..operators import prepare, trees
+from ..operators import density, prepare, trees
 from ..operators.metrics import accuracy_and_weighted_f1, fold_summary
 from ..operators.neighbors import knn_join
 from ..operators.sampling import fold_assign, holdout_split, oversample, test_mask, three_way_split
@@ -632,3 +632,21 @@ def kmeans_sweep(spark: SparkSession, root: str, ks: tuple[int, ...] = (2, 3, 4,
         part = sizes.select(F.lit(k).alias("k"), F.col("cluster").cast("int"), "size", F.lit(cost).alias("cost"))
         out = part if out is None else out.unionByName(part)
     return out
+
+
+# Density clustering --------------------------------------------------------------
+
+
+def dbscan_points(spark: SparkSession, root: str) -> DataFrame:
+    """(record_id, vec): records with both x01 and x02, each standardised by its
+    mean and population deviation over these records."""
+    rec = records(spark, root).filter(F.col("x01").isNotNull() & F.col("x02").isNotNull()).select(
+        "record_id", F.col("x01").cast("double"), F.col("x02").cast("double")
+    )
+    params = prepare.fit_standard(rec, ["x01", "x02"])
+    scaled = prepare.apply_standard(rec, params)
+    return scaled.select("record_id", F.array("x01", "x02").alias("vec")).cache()
+
+
+def dbscan_clusters(spark: SparkSession, root: str, eps: float = 0.6, min_points: int = 49) -> DataFrame:
+    return density.dbscan(dbscan_points(spark, root), "record_id", "vec", eps, min_points)
