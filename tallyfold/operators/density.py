@@ -5,8 +5,9 @@ closed neighbourhood holds at least ``min_points`` points. Clusters are the
 connected components of the core graph, found by min-label propagation: each
 round every core takes the smallest label among itself and its core neighbours,
 then the label of its label (pointer jumping), until no label changes. Each
-round's labels are written as a reliable checkpoint: the plan stays one round deep (nested plans would grow without bound), and a long
-chain of rounds survives executor loss without recomputation from the start.
+round's labels are written as a reliable checkpoint: the plan stays one round
+deep (nested plans would grow without bound), and a long chain of rounds survives
+executor loss without recomputation from the start.
 """
 
 from __future__ import annotations
