@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from ..operators import factor_graph as fg
 from ..session import read_table, work_dir
+from ..sources.tables import read_snapshot, replace_keys
+from ..streaming import latest
 
 TARGET = "fault"
 
@@ -58,3 +60,38 @@ def conditional_scores(spark: SparkSession, root: str, target: str = TARGET) ->
     hard = rest.join(good, on="case_id", how="left_semi")
     post = fg.posterior_marginals(spark, f, hard)
     return post.filter(F.col("var") == target).select("case_id", "state", "prob")
+
+
+def start_evidence_stream(spark: SparkSession, root: str, base: str, available_now: bool = True):
+    """Stream case_evidence into per-case marginals under ``base``.
+
+    Each micro-batch's rows are stored under ``base``/evidence/batch=<id> (a replayed
+    batch rewrites the same folder), the posteriors of the cases it touches are
+    recomputed from all their stored rows, and the next snapshot of
+    ``base``/marginals replaces those cases' rows. Progress is checkpointed under
+    ``base``/checkpoint, so a restart resumes after the last committed batch."""
+    f = factors(spark, root).cache()
+    source = os.path.join(root, "case_evidence.parquet")
+    schema = spark.read.parquet(source).select("case_id", "var", "state", "weight").schema
+    stream = latest.parquet_stream(spark, source, schema)
+    store = os.path.join(base, "evidence")
+    table = os.path.join(base, "marginals")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        batch.distinct().write.mode("overwrite").parquet(os.path.join(store, f"batch={batch_id}"))
+        touched = batch.select("case_id").distinct().cache()
+        rows = spark.read.parquet(store).select("case_id", "var", "state", "weight").join(touched, on="case_id", how="left_semi")
+        kept, _ = fg.clean_evidence(rows, f)
+        post = fg.posterior_marginals(spark, f, kept)
+        replace_keys(spark, table, post, touched, ["case_id"])
+        touched.unpersist()
+
+    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", os.path.join(base, "checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def evidence_stream_marginals(spark: SparkSession, root: str) -> DataFrame:
+    base = work_dir(spark, "evidence-stream")
+    start_evidence_stream(spark, root, base).awaitTermination()
+    return read_snapshot(spark, os.path.join(base, "marginals")).select("case_id", "var", F.col("state").cast("int"), "prob")

@@ -67,3 +67,17 @@ def merge_latest(spark: SparkSession, table: str, batch: DataFrame, key: list[st
     nxt = (done[-1] + 1) if done else 1
     latest_per_key(merged, key, order).write.mode("overwrite").parquet(snapshot_path(table, nxt))
     return nxt
+
+
+def replace_keys(spark: SparkSession, table: str, rows: DataFrame, keys: DataFrame, key: list[str]) -> int:
+    """Write the next snapshot: the current rows whose ``key`` is not in ``keys``,
+    plus ``rows`` (which hold the new content for exactly those keys). Returns the
+    new snapshot number."""
+    done = snapshots(spark, table)
+    merged = rows
+    if done:
+        current = spark.read.parquet(snapshot_path(table, done[-1])).select(*rows.columns)
+        merged = current.join(keys.select(*key).distinct(), on=key, how="left_anti").unionByName(rows)
+    nxt = (done[-1] + 1) if done else 1
+    merged.write.mode("overwrite").parquet(snapshot_path(table, nxt))
+    return nxt

@@ -58,3 +58,24 @@ def test_marginals_match_enumeration(spark):
             for s, m in enumerate(arr):
                 assert abs(got[(case, v, s)] - m / arr.sum()) < 1e-12
     assert all(got[k] is None for k in got if k[0] == 3)
+
+
+def test_evidence_stream_matches_batch_across_restarts(spark, tmp_path):
+    from tallyfold.plans import faults
+
+    root = str(tmp_path / "tables")
+    spark.createDataFrame(FACTORS, "factor_id string, vars array<string>, states array<int>, phi array<double>").coalesce(1).write.parquet(f"{root}/factor_tables.parquet")
+    evidence_dir = f"{root}/case_evidence.parquet"
+    schema = "case_id long, var string, state int, weight double"
+    halves = [EVIDENCE[:4], EVIDENCE[3:] + [(2, "a", 1, 0.5)]]  # row 4 arrives twice; case 2 gains soft evidence later
+    base = str(tmp_path / "run")
+    for i, rows in enumerate(halves):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(evidence_dir)
+        faults.start_evidence_stream(spark, root, base).awaitTermination()  # a stop and restart between deliveries
+    from tallyfold.sources.tables import read_snapshot
+
+    got = {(r["case_id"], r["var"], r["state"]): r["prob"] for r in read_snapshot(spark, f"{base}/marginals").collect()}
+    want = {(r["case_id"], r["var"], r["state"]): r["prob"] for r in faults.evidence_posterior_marginals(spark, root).collect()}
+    assert set(got) == set(want)
+    for k, v in want.items():
+        assert (v is None and got[k] is None) or abs(got[k] - v) < 1e-12
