@@ -18,6 +18,8 @@ from ..operators import naive_bayes as nb
 from ..operators import text
 from ..operators.metrics import accuracy_and_weighted_f1, class_report, confusion_shares, fold_summary
 from ..operators.sampling import fold_assign, holdout_split
+from ..sources.tables import merge_latest, read_snapshot, snapshots
+from ..streaming import latest
 from ..session import read_table, work_dir
 from ..sources.files import read_csv, write_csv
 
@@ -258,3 +260,56 @@ def document_mean_vectors(spark: SparkSession, root: str) -> DataFrame:
         F.transform(F.sequence(F.lit(0), F.lit(VECTOR_DIMS - 1)), lambda d: F.coalesce(F.col("_m")[d], F.lit(0.0)) / n),
     )
     return out.select("article_id", vector.alias("vector"), n.cast("int").alias("n_terms"))
+
+
+# Streaming scoring ---------------------------------------------------------------
+
+
+def fit_topic_model(spark: SparkSession, root: str, out_dir: str) -> tuple[str, str]:
+    """Fit the hold-out multinomial naive Bayes model (smoothing 1) on the training
+    articles and store its term log-probabilities and log priors under ``out_dir``."""
+    h = _holdout(spark, root)
+    one = F.lit(1.0).alias("alpha")
+    tr = h.train_terms.select(one, "article_id", "category", "term", "n")
+    td = h.train_docs.select(one, "article_id", "category")
+    class_term, class_docs = nb.multinomial_stats(tr, td, ["alpha"], "category")
+    model, priors = nb.multinomial_model(class_term, class_docs, ["alpha"], "category", 1.0)
+    model_path, priors_path = os.path.join(out_dir, "terms"), os.path.join(out_dir, "priors")
+    model.write.mode("overwrite").parquet(model_path)
+    priors.write.mode("overwrite").parquet(priors_path)
+    return model_path, priors_path
+
+
+def start_article_scoring(spark: SparkSession, root: str, base: str, available_now: bool = True):
+    """Score news_articles read as a stream with the model fitted once before the
+    stream starts. Articles already in the predictions table are skipped, so a
+    repeated delivery or a replayed batch never scores an article twice."""
+    model_path, priors_path = fit_topic_model(spark, root, os.path.join(base, "model"))
+    model = spark.read.parquet(model_path).cache()
+    priors = spark.read.parquet(priors_path).cache()
+    model.count()
+    source = os.path.join(root, "news_articles.parquet")
+    stream = latest.parquet_stream(spark, source, spark.read.parquet(source).schema)
+    table = os.path.join(base, "predictions")
+
+    def score(batch: DataFrame, batch_id: int) -> None:
+        docs = text.select_articles(batch)
+        if snapshots(spark, table):
+            docs = docs.join(read_snapshot(spark, table).select("article_id"), on="article_id", how="left_anti")
+        docs = docs.cache()
+        one = F.lit(1.0).alias("alpha")
+        counts = text.term_counts(docs).select(one, "article_id", "term", "n")
+        scores = nb.multinomial_scores(counts, docs.select(one, "article_id"), model, priors, ["alpha"], "article_id", "category")
+        preds = nb.argmax_label(scores, ["alpha", "article_id"], "category").select("article_id", F.col("pred").alias("predicted_category"))
+        merge_latest(spark, table, preds, ["article_id"], ["predicted_category"])
+        docs.unpersist()
+
+    writer = stream.writeStream.foreachBatch(score).option("checkpointLocation", os.path.join(base, "checkpoint"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def article_stream_topic_scoring(spark: SparkSession, root: str) -> DataFrame:
+    base = work_dir(spark, "article-stream")
+    start_article_scoring(spark, root, base).awaitTermination()
+    return read_snapshot(spark, os.path.join(base, "predictions")).select("article_id", "predicted_category")
