@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -22,7 +23,7 @@ from ..operators import naive_bayes as nb
 from ..operators import density, prepare, trees
 from ..operators.metrics import accuracy_and_weighted_f1, fold_summary
 from ..operators.neighbors import knn_join
-from ..operators.sampling import fold_assign, holdout_split, oversample, test_mask, three_way_split
+from ..operators.sampling import fold_assign, holdout_split, oversample, test_mask, three_way_split, with_unit
 from ..operators.stats import best_per_key, pairwise_correlations, threshold_candidates
 from ..session import read_table
 
@@ -650,3 +651,105 @@ def dbscan_points(spark: SparkSession, root: str) -> DataFrame:
 
 def dbscan_clusters(spark: SparkSession, root: str, eps: float = 0.6, min_points: int = 49) -> DataFrame:
     return density.dbscan(dbscan_points(spark, root), "record_id", "vec", eps, min_points)
+
+
+# Forward selection -----------------------------------------------------------------
+
+
+def forward_select_naive_bayes(spark: SparkSession, root: str, max_rounds: int | None = None) -> DataFrame:
+    """Greedy forward selection for Gaussian naive Bayes on flags and lab values.
+
+    Records are split 56/14/30 (train/validation/test). Class means and variances
+    of every feature are fitted once on the training part; a naive Bayes score is a
+    sum of per-feature terms, so each feature's term is a column and every round
+    scores all candidates in one aggregation over the validation rows. A round adds
+    the candidate with the best validation accuracy (ties to the earlier feature)
+    and the search stops when no candidate improves it. One row per round with the
+    validation and test accuracy of the chosen set."""
+    df = _model_table(spark, root).drop("features")
+    parts = three_way_split(df, "record_id", 0.3, 0.2, 221).cache()
+    feats = FLAGS + LABS
+    model = nb.gaussian_fit(parts.filter(F.col("part") == "train"), feats, "label")
+    labels = [m["label"] for m in model]
+
+    def term(m: dict, i: int, f: str):
+        x, mu, v = F.col(f), F.lit(m["mean"][i]), m["var"][i]
+        return F.lit(-0.5 * math.log(2 * math.pi * v)) - (x - mu) * (x - mu) / F.lit(2 * v)
+
+    cols = {f"_t{c}_{i}": term(m, i, f) for c, m in enumerate(model) for i, f in enumerate(feats)}
+    scored = parts.filter(F.col("part") != "train").select("part", "label", *[e.alias(n) for n, e in cols.items()]).cache()
+
+    def accuracy(chosen: list[int], part: str, candidates: list[int]) -> list[float]:
+        exprs = []
+        for cand in candidates:
+            idx = chosen + [cand]
+            scores = [sum((F.col(f"_t{c}_{i}") for i in idx), F.lit(m["log_prior"])) for c, m in enumerate(model)]
+            best = F.greatest(*scores) if len(scores) > 1 else scores[0]
+            pred = None
+            for lab, s in zip(labels, scores):
+                pred = F.when(s == best, F.lit(lab)) if pred is None else pred.when(s == best, F.lit(lab))
+            exprs.append(F.avg((pred == F.col("label")).cast("double")).alias(f"a{cand}"))
+        row = scored.filter(F.col("part") == part).agg(*exprs).first()
+        return [float(row[f"a{c}"] or 0.0) for c in candidates]
+
+    chosen: list[int] = []
+    current = -1.0
+    rows = []
+    for rnd in range(1, (max_rounds or len(feats)) + 1):
+        remaining = [i for i in range(len(feats)) if i not in chosen]
+        if not remaining:
+            break
+        accs = accuracy(chosen, "validation", remaining)
+        best_i = max(range(len(remaining)), key=lambda j: (accs[j], -remaining[j]))
+        if accs[best_i] <= current:
+            break
+        chosen.append(remaining[best_i])
+        current = accs[best_i]
+        test_acc = accuracy(chosen[:-1], "test", [chosen[-1]])[0]
+        rows.append((rnd, feats[chosen[-1]], len(chosen), current, test_acc))
+    return spark.createDataFrame(rows, "round int, added string, n_features int, validation_accuracy double, test_accuracy double")
+
+
+# Landmark multidimensional scaling -------------------------------------------------
+
+
+def landmark_mds(spark: SparkSession, root: str, dims: int = 3, n_landmarks: int = 200) -> DataFrame:
+    """Three-dimensional metric scaling of standardised measures through landmarks.
+
+    The ``n_landmarks`` records with the smallest seeded hash are the landmarks (a
+    fixed-size set, so the L x L matrix decomposed on the driver does not grow with
+    the data). Classical scaling of their squared distances gives the frame; every
+    record is then placed by distance-based triangulation,
+    x = -1/2 L# (d^2 - mean landmark d^2), in vectorised tasks that carry only the
+    landmark coordinates. Rows: (record_id, c1..c3, retained) where
+    retained is the share of the landmark spectrum (positive eigenvalues) kept."""
+    mat = _pca_matrix(spark, root).select("record_id", F.array(*MEASURES).alias("v")).cache()
+    marks = with_unit(mat, "record_id").orderBy("_u", "record_id").limit(n_landmarks).select("v").collect()
+    X = np.array([r["v"] for r in marks], dtype="float64")
+    L = len(X)
+    sq = ((X[:, None, :] - X[None, :, :]) ** 2).sum(-1)
+    J = np.eye(L) - np.ones((L, L)) / L
+    B = -0.5 * J @ sq @ J
+    vals, vecs = np.linalg.eigh(B)
+    order = np.argsort(vals)[::-1]
+    vals, vecs = vals[order], vecs[:, order]
+    k = min(dims, int((vals > 1e-12).sum()))
+    pos = vals[vals > 1e-12].sum()
+    retained = float(vals[:k].sum() / pos) if pos > 0 else None
+    pinv = vecs[:, :k] / np.sqrt(vals[:k])  # L x k: columns v_i / sqrt(lambda_i)
+    mean_sq = sq.mean(axis=0)
+    proj = -0.5 * pinv  # L x k
+
+    def place(batches):
+        for pdf in batches:
+            V = np.stack(pdf["v"].to_numpy()).astype("float64") if len(pdf) else np.zeros((0, X.shape[1]))
+            d2 = (V * V).sum(1)[:, None] - 2 * V @ X.T + (X * X).sum(1)[None, :]
+            C = (d2 - mean_sq[None, :]) @ proj
+            out = {"record_id": pdf["record_id"].to_numpy()}
+            for c in range(dims):
+                out[f"c{c + 1}"] = C[:, c] if c < k else np.full(len(pdf), np.nan)
+            yield pd.DataFrame(out)
+
+    schema = "record_id long, " + ", ".join(f"c{c + 1} double" for c in range(dims))
+    placed = mat.mapInPandas(place, schema)
+    return placed.select("record_id", *[F.nanvl(F.col(f"c{c + 1}"), F.lit(None).cast("double")).alias(f"c{c + 1}") for c in range(dims)], F.lit(retained).alias("retained"))
