@@ -14,10 +14,12 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -157,36 +159,48 @@ def find_leaks(words: np.ndarray, values: np.ndarray, index: BenchmarkIndex, len
     return {k: (int(covered[k].sum()), *best[k]) for k in covered}
 
 
-def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, least_words: int = 13, least_share: float = 0.5, block_chars: int = 1 << 25) -> DataFrame:
+def indexes(spark: SparkSession, benchmark: DataFrame, length: int, block_chars: int = 1 << 25) -> Iterator[Broadcast]:
+    """The benchmark (item_id, text) as broadcast indexes of at most about ``block_chars``
+    characters each."""
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
+    total = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = int(total // block_chars) + 1
+    for block in range(blocks):
+        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        yield spark.sparkContext.broadcast(vars(index_items([(r.item_id, r.text) for r in rows], length)))
+
+
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, least_words: int = 13, least_share: float = 0.5) -> DataFrame:
     """One row per document and benchmark item that leaked into it: ``doc_id``,
     ``item_id``, ``matched_words``, ``item_share``, ``longest_passage``, ``exchanged``.
 
     An item counts as leaked if consistent passages cover ``least_words`` of its words or
     ``least_share`` of them. Items with fewer words than a window (``length``) cannot be
-    told from chance and never match. The benchmark is sent to the tasks in blocks of at
-    most ``block_chars`` characters, with one pass over the documents for each. Null and
-    empty texts match nothing; repeated rows of either table give the same row once."""
-    spark = docs.sparkSession
-    sized = benchmark.where("text is not null").select("item_id", "text").distinct()
-    total = sized.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = int(total // block_chars) + 1
-    found = None
-    for block in range(blocks):
-        rows = sized.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        shared = spark.sparkContext.broadcast(index_items([(r.item_id, r.text) for r in rows], length))
-        part = docs.select("doc_id", F.explode(leak_column(F.col("text"), shared, length, least_words, least_share)).alias("leak")).select("doc_id", "leak.*")
-        found = part if found is None else found.union(part)
-    return found.distinct()
+    told from chance and never match. A large benchmark is searched for in blocks, with one
+    pass over the documents for each. Null and empty texts match nothing; repeated rows of
+    either table give the same row once."""
+    parts = [
+        docs.select("doc_id", F.explode(leak_column(F.col("text"), index, length, least_words, least_share)).alias("leak")).select("doc_id", "leak.*")
+        for index in indexes(docs.sparkSession, benchmark, length)
+    ]
+    return reduce(DataFrame.union, parts).distinct()
+
+
+def without_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, least_words: int = 13, least_share: float = 0.5) -> DataFrame:
+    """``docs`` without those that ``benchmark_leaks`` would list, all columns kept."""
+    for index in indexes(docs.sparkSession, benchmark, length):
+        docs = docs.where(F.size(leak_column(F.col("text"), index, length, least_words, least_share)) == 0)
+    return docs
 
 
-def leak_column(text: Column, shared, length: int, least_words: int, least_share: float) -> Column:
-    """Array of the leaks in a text, for a broadcast ``BenchmarkIndex``."""
+def leak_column(text: Column, shared: Broadcast, length: int, least_words: int, least_share: float) -> Column:
+    """Array of the leaks in a text, for the broadcast fields of a ``BenchmarkIndex``."""
     fields = [("item_id", pa.int64()), ("matched_words", pa.int64()), ("item_share", pa.float64()), ("longest_passage", pa.int64()), ("exchanged", pa.bool_())]
     kind = pa.list_(pa.struct(fields))
 
     @F.arrow_udf("array<struct<item_id: bigint, matched_words: bigint, item_share: double, longest_passage: bigint, exchanged: boolean>>")
     def leaks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index, codes = shared.value, WordCodes()
+        index, codes = BenchmarkIndex(**shared.value), WordCodes()
         for texts in batches:
             out = []
             for value in texts:

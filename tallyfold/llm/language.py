@@ -121,12 +121,13 @@ def language_column(text: Column, model: LanguageModel, spark: SparkSession) ->
     """Struct of ``lang_pred``, ``score`` and ``rejected`` for a text column.
 
     A text is rejected if it has no letter, or a score below the calibrated one."""
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("struct<lang_pred: string, score: double, rejected: boolean>")
     def identify(texts: pa.Array) -> pa.Array:
-        names, scores = predict(shared.value, texts.to_pylist())
-        rejected = (np.array(names, object) == UNDETERMINED) | (scores < shared.value.reject_below)
+        fitted = LanguageModel(**shared.value)
+        names, scores = predict(fitted, texts.to_pylist())
+        rejected = (np.array(names, object) == UNDETERMINED) | (scores < fitted.reject_below)
         return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores), pa.array(rejected.astype(bool))], names=["lang_pred", "score", "rejected"])
 
     return identify(text)

@@ -121,13 +121,14 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, least_chance: float = 0
     Every row is returned once, repeated rows included; null and empty texts are graded
     by their lack of words. Without ratings, every document gets chances near a half."""
     docs = docs.drop("expected_grade", "top_chance", "kept")
-    shared = docs.sparkSession.sparkContext.broadcast(learn_grades(docs, ratings))
+    shared = docs.sparkSession.sparkContext.broadcast(vars(learn_grades(docs, ratings)))
 
     @F.arrow_udf("struct<expected: double, top: double>")
     def grade(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = TokenWeights(shared.value.weights)
+        model = GradeModel(**shared.value)
+        table = TokenWeights(model.weights)
         for texts in batches:
-            tail = chances(shared.value, table, texts.to_pylist())
+            tail = chances(model, table, texts.to_pylist())
             yield pa.StructArray.from_arrays([pa.array(tail.sum(axis=1)), pa.array(tail[:, -1])], names=["expected", "top"])
 
     return docs.withColumn("_grade", grade("text")).select(

@@ -16,7 +16,6 @@ import os
 import re
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -76,14 +75,12 @@ def _step(state: str, kind: int) -> tuple[str, int]:
     return _plain(kind), HERE
 
 
-@lru_cache(maxsize=1)
 def transducer() -> tuple[np.ndarray, np.ndarray]:
     """Tables [class, state] of the next state and of the emission."""
     table = [[_step(state, kind) for state in STATES] for kind in range(END + 1)]
     return (np.array([[STATES.index(s) for s, _ in row] for row in table], np.uint8), np.array([[e for _, e in row] for row in table], np.uint8))
 
 
-@lru_cache(maxsize=1)
 def character_classes() -> np.ndarray:
     """Class of every code point."""
     kinds = {"L": LETTER, "N": NUMBER}
@@ -94,10 +91,10 @@ def character_classes() -> np.ndarray:
     return out
 
 
-def piece_starts(classes: np.ndarray, chunk: int = 256) -> np.ndarray:
+def piece_starts(classes: np.ndarray, tables: tuple[np.ndarray, np.ndarray], chunk: int = 256) -> np.ndarray:
     """Positions at which a piece starts, for a run of character classes whose texts
-    each end in END."""
-    follow, emit = transducer()
+    each end in END. ``tables`` are those of the ``transducer``."""
+    follow, emit = tables
     n = len(classes)
     rows = -(-n // chunk)
     grid = np.full(rows * chunk, END, np.uint8)
@@ -122,7 +119,8 @@ def piece_starts(classes: np.ndarray, chunk: int = 256) -> np.ndarray:
 
 
 class PieceTokens(dict):
-    """Number of tokens of each piece, kept once asked for; emptied when it grows large."""
+    """Number of tokens of each piece, kept once asked for; emptied when it grows large.
+    It also holds the tables that cut a text into pieces."""
 
     def __init__(self, tokenizer_file: str, limit: int = 1 << 19):
         from tokenizers import Tokenizer
@@ -131,6 +129,7 @@ class PieceTokens(dict):
         self.tokenizer, self.limit = Tokenizer.from_file(tokenizer_file), limit
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.classes, self.cutter = character_classes(), transducer()
         self.special = sorted(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
 
     def learn(self, pieces: list[str]) -> None:
@@ -155,13 +154,12 @@ def count_tokens(texts: list[str | None], table: PieceTokens) -> np.ndarray:
         elif text:
             parts.append(text)
             owner.append(i)
-    classes = character_classes()
     for lo, hi in slices(parts):
         joined = "\n".join(parts[lo:hi]) + "\n"
-        kinds = classes[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
+        kinds = table.classes[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
         ends = np.cumsum([len(p) + 1 for p in parts[lo:hi]]) - 1
         kinds[ends] = END
-        starts = piece_starts(kinds)
+        starts = piece_starts(kinds, table.cutter)
         text_of = np.searchsorted(ends, starts)
         stops = np.minimum(np.append(starts[1:], len(joined)), ends[text_of])
         pieces = [joined[a:b] for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
