@@ -12,8 +12,10 @@ always meet in one shard:
 3. Runs that share an anchor but differ are gathered in shards. Each shard gets a suffix
    array by induced sorting, and the common prefixes of neighbours show which strings
    occur again.
-4. An anchor with very many different runs is spread over several shards. Those also
-   return a digest of each of their strings, and digests found in two shards are repeated.
+4. An anchor with very many different runs, as where a common passage begins in many
+   texts, would overfill its shard. Its runs are cut into blocks of strings. All strings of
+   a block share a core, so a block whose core occurs once is done; the strings of the
+   others are told apart by their hash.
 
 Everything is judged on the input, to the byte, whatever the number of copies.
 """
@@ -36,8 +38,10 @@ FACTOR = np.uint64(0x5851F42D4C957F2D)
 POSITION_BITS = 28
 #: Bytes of text that share one suffix array.
 SHARD_BYTES = 1 << 20
-#: Different runs of one anchor that go to one shard.
+#: An anchor with more different runs than this is not gathered in one shard.
 SHARD_RUNS = 1000
+#: Strings in a block of a run of such an anchor.
+BLOCK_STARTS = 16
 
 
 class _Powers:
@@ -69,12 +73,13 @@ def substring_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 def anchored_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     """Runs of strings with a common anchor: index of the text, first start, number of
-    starts and anchor. Texts below ``length`` bytes have none."""
+    starts, anchor, and how far after the first start the anchor lies. Texts below
+    ``length`` bytes have none."""
     width = 1 << max(0, (length * 2 // 3).bit_length() - 1)  # substrings per string, a power of two
     size = length - width + 1
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     hashes = substring_hashes(data, size)
     least = (hashes >> np.uint64(POSITION_BITS) << np.uint64(POSITION_BITS)) | np.arange(len(hashes), dtype=np.uint64)
     step = 1
@@ -91,35 +96,35 @@ def anchored_runs(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
     stop = np.minimum(np.append(start[1:], len(where)), ends[text] - length + 1)
     full = stop > start
     start, text, stop = start[full], text[full], stop[full]
-    return text, start - begins[text], stop - start, hashes[where[start]].view(np.int64)
+    return text, start - begins[text], stop - start, hashes[where[start]].view(np.int64), where[start] - start
 
 
 def _runs_of(docs: DataFrame, length: int) -> DataFrame:
     """All runs: document key (``id``, ``sum``), ``anchor``, ``bytes`` (hash of the run's
-    text), ``start`` and ``n``."""
+    text), ``start``, ``n`` and ``lead`` (distance from there to the anchor)."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = [t.as_py().encode("utf-8") for t in batch.column("text")]
             for lo, hi in slices(texts):
-                text, start, n, anchor = anchored_runs(texts[lo:hi], length)
+                text, start, n, anchor, lead = anchored_runs(texts[lo:hi], length)
                 views = [memoryview(t) for t in texts[lo:hi]]
                 digest = xxhash.xxh3_64_intdigest
                 own = [digest(views[t][a : a + m + length - 1]) for t, a, m in zip(text.tolist(), start.tolist(), n.tolist(), strict=True)]
                 keys = batch.select(["id", "sum"]).take(pa.array(text + lo))
-                columns = [*keys.columns, pa.array(anchor), pa.array(np.array(own, np.uint64).view(np.int64)), pa.array(start.astype(np.int32)), pa.array(n.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "sum", "anchor", "bytes", "start", "n"])
+                columns = [*keys.columns, pa.array(anchor), pa.array(np.array(own, np.uint64).view(np.int64)), *(pa.array(x.astype(np.int32)) for x in (start, n, lead))]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "sum", "anchor", "bytes", "start", "n", "lead"])
 
     long_texts = docs.where(F.octet_length("text") >= length)
-    return long_texts.mapInArrow(cut, "id long, sum int, anchor long, bytes long, start int, n int")
+    return long_texts.mapInArrow(cut, "id long, sum int, anchor long, bytes long, start int, n int, lead int")
 
 
-def repeated_starts(texts: list[bytes], starts: np.ndarray, copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def repeated_starts(texts: list[bytes], starts: np.ndarray, copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Strings of ``length`` bytes in a shard, by one suffix array over all ``texts``.
 
     Only the first ``starts[i]`` positions of text i begin a string. ``copies[i]`` tells
-    whether text i has copies elsewhere. Returns, for each string: its text, its position,
-    its group of equal strings, and whether that group has more than one occurrence."""
+    whether text i has copies elsewhere. Returns, for each string: its text, its position
+    and whether it has more than one occurrence."""
     sizes = np.array([len(t) for t in texts])
     begins = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"".join(texts), np.uint8)
@@ -130,7 +135,7 @@ def repeated_starts(texts: list[bytes], starts: np.ndarray, copies: np.ndarray,
     own = at < starts[text]
     text, at, group = text[own], at[own], group[own]
     often = np.bincount(group, weights=1 + copies[text]) > 1
-    return text, at, group, often[group]
+    return text, at, often[group]
 
 
 def _spans(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,48 +147,49 @@ def _spans(text: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _search_shards(runs: DataFrame, length: int) -> DataFrame:
-    """Repeated strings among runs that share an anchor.
+    """Repeated strings among runs that share an anchor: ``n`` starts from ``start`` on."""
 
-    Rows without a ``digest`` are results: ``n`` starts from ``start`` on. The others, for
-    anchors in several shards, are the distinct strings of a shard; ``n`` is 1 if that
-    string still needs a second occurrence."""
+    def solve(rows: list[dict]) -> pa.RecordBatch:
+        copies = np.array([r["copies"] > 1 for r in rows])
+        keys = np.array([(r["id"], r["sum"], r["start"]) for r in rows], np.int64).reshape(-1, 3)
+        text, at, often = repeated_starts([r["text"] for r in rows], np.array([r["n"] for r in rows]), copies, length)
+        mine = often & ~copies[text]
+        owner, begin, n = _spans(text[mine], at[mine])
+        columns = [keys[owner, 0], *(x.astype(np.int32) for x in (keys[owner, 1], begin + keys[owner, 2], n))]
+        return pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["id", "sum", "start", "n"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def solve(rows: list[dict]) -> pa.RecordBatch:
-            texts = [r["text"] for r in rows]
-            copies = np.array([r["copies"] > 1 for r in rows])
-            spread = np.array([r["shards"] > 1 for r in rows])
-            keys = np.array([(r["id"], r["sum"], r["start"]) for r in rows], np.int64).reshape(-1, 3)
-            text, at, group, often = repeated_starts(texts, np.array([r["n"] for r in rows]), copies, length)
-            mine = often & ~copies[text]
-            found, begin, n = _spans(text[mine], at[mine])
-            wide = np.flatnonzero(spread[text])
-            wide = wide[np.unique(group[wide], return_index=True)[1]]
-            digests = [xxhash.xxh3_128_digest(texts[t][a : a + length]) for t, a in zip(text[wide].tolist(), at[wide].tolist(), strict=True)]
-            owner = np.concatenate([found, text[wide]])
-            start = np.concatenate([begin, at[wide]]) + keys[owner, 2]
-            count = np.concatenate([n, ~often[wide]])
-            columns = [keys[owner, 0], keys[owner, 1].astype(np.int32), start.astype(np.int32), count.astype(np.int32)]
-            return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array([None] * len(found) + digests, pa.binary())], names=["id", "sum", "start", "n", "digest"])
-
         held, size, last = [], 0, None
         for batch in batches:
             for row in batch.to_pylist():
-                key = row["anchor"], row["shard"]
-                if key != last and size >= SHARD_BYTES:
+                if row["anchor"] != last and size >= SHARD_BYTES:
                     yield solve(held)
                     held, size = [], 0
-                last = key
+                last = row["anchor"]
                 held.append(row)
                 size += len(row["text"])
         if held:
             yield solve(held)
 
-    return (
-        runs.repartition("anchor", "shard")
-        .sortWithinPartitions("anchor", "shard")
-        .mapInArrow(search, "id long, sum int, start int, n int, digest binary")
+    return runs.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, "id long, sum int, start int, n int")
+
+
+def _search_blocks(runs: DataFrame, length: int) -> DataFrame:
+    """The same for anchors with very many runs, without gathering those of one anchor."""
+    size = BLOCK_STARTS
+    numbers = F.sequence(*(F.floor(x / size).cast("int") for x in (F.col("lead") - F.col("n") + 1, F.col("lead"))))
+    blocks = runs.select("*", F.explode(numbers).alias("block"))
+    core = F.substring("text", F.col("lead") - F.col("block") * size + 1, F.lit(length - size + 1))
+    blocks = blocks.withColumn("core", F.xxhash64(core))
+    met = blocks.groupBy("anchor", "block", "core").agg(F.count("*").alias("all")).where("all > 1").drop("all")
+    last = F.least(F.col("n") - 1, F.col("lead") - F.col("block") * size)
+    first = F.greatest(F.lit(0), F.col("lead") - F.col("block") * size - (size - 1))
+    strings = blocks.join(met, ["anchor", "block", "core"]).select("*", F.explode(F.sequence(first, last)).alias("at"))
+    strings = strings.select(
+        "id", "sum", "anchor", "copies", (F.col("start") + F.col("at")).alias("start"), F.xxhash64(F.substring("text", F.col("at") + 1, F.lit(length))).alias("string")
     )
+    often = strings.groupBy("anchor", "string").agg(F.count("*").alias("all")).where("all > 1").drop("all")
+    return strings.where("copies = 1").join(often, ["anchor", "string"], "left_semi").select("id", "sum", "start", F.lit(1).alias("n"))
 
 
 def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
@@ -194,27 +200,21 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     shared = stored(runs.join(met, "anchor"), "passage-shared")
     copied = shared.where("not differ").select("id", "sum", "start", "n")
 
-    place = F.struct("id", "sum", "start", "n")
+    place = F.struct("id", "sum", "start", "n", "lead")
     kinds = stored(shared.where("differ").groupBy("anchor", "bytes").agg(F.count("*").alias("copies"), F.min(place).alias("one")), "passage-kinds")
-    crowded = kinds.groupBy("anchor").agg(F.ceil(F.count("*") / SHARD_RUNS).cast("int").alias("shards")).where("shards > 1")
+    crowded = kinds.groupBy("anchor").agg(F.count("*").alias("all")).where(F.col("all") > SHARD_RUNS).select("anchor", F.lit(True).alias("crowded"))
     many = kinds.where("copies > 1").select("anchor", "bytes")
     copied = copied.union(shared.where("differ").join(many, ["anchor", "bytes"], "left_semi").select("id", "sum", "start", "n"))
 
-    wanted = kinds.join(crowded, "anchor", "left").select(
-        "one.id", "one.sum",
-        F.struct("anchor", F.coalesce("shards", F.lit(1)).alias("shards"), "bytes", "copies", "one.start", "one.n").alias("run"),
-    )
+    wanted = kinds.join(crowded, "anchor", "left").select("one.id", "one.sum", F.struct("anchor", "crowded", "copies", "one.start", "one.n", "one.lead").alias("run"))
     lists = wanted.groupBy("id", "sum").agg(F.collect_list("run").alias("runs"))
     texts = docs.select("id", "sum", F.col("text").cast("binary").alias("text")).join(lists, ["id", "sum"]).dropDuplicates(["id", "sum"])
     pieces = texts.select("id", "sum", "text", F.explode("runs").alias("run")).select(
-        "id", "sum", "run.anchor", "run.shards", F.pmod("run.bytes", "run.shards").cast("int").alias("shard"), "run.copies", "run.start", "run.n",
-        F.substring("text", F.col("run.start") + 1, F.col("run.n") + (length - 1)).alias("text"),
+        "id", "sum", "run.*", F.substring("text", F.col("run.start") + 1, F.col("run.n") + (length - 1)).alias("text")
     )
-    found = stored(_search_shards(pieces, length), "passage-found")
-    across = found.where("digest is not null")
-    twice = across.groupBy("digest").agg(F.count("*").alias("all")).where("all > 1").select("digest")
-    late = across.where("n = 1").join(twice, "digest", "left_semi").select("id", "sum", "start", "n")
-    return copied.union(found.where("digest is null").drop("digest")).union(late)
+    pieces = stored(pieces, "passage-pieces")
+    found = _search_shards(pieces.where("crowded is null"), length).union(_search_blocks(pieces.where("crowded"), length))
+    return copied.union(found)
 
 
 def cut_spans(text: bytes, starts: list[tuple[int, int]], length: int) -> tuple[bytes, int]:
