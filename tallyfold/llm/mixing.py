@@ -49,7 +49,7 @@ def tempered_weights(volumes: dict[str, int], power: float = 0.5) -> dict[str, f
     return {s: max(v, 1) ** power for s, v in volumes.items()}
 
 
-def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = 1 << 16, cycle: int = 1000, bucket_rows: int = 20000) -> DataFrame:
+def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, block_bytes: int = 1 << 16, cycle: int = 1000, bucket_rows: int = 2000) -> DataFrame:
     """``docs`` with ``block``, ``slot``, ``place`` and ``on_target``; columns of these
     names are replaced. Reading by (slot, place) gives the mixture.
 
