@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyfold.llm.common import slices
+from tallyfold.llm.common import SLICE_CHARS, slices
 from tallyfold.session import read_table
 
 # Classes of characters. The single letters are those of the contractions 's 't 'm 'd
@@ -122,7 +122,7 @@ class PieceTokens(dict):
     """Number of tokens of each piece, kept once asked for; emptied when it grows large.
     It also holds the tables that cut a text into pieces."""
 
-    def __init__(self, tokenizer_file: str, limit: int = 1 << 19):
+    def __init__(self, tokenizer_file: str, limit: int = 3 << 17):
         from tokenizers import Tokenizer
 
         super().__init__()
@@ -132,11 +132,27 @@ class PieceTokens(dict):
         self.classes, self.cutter = character_classes(), transducer()
         self.special = sorted(t.content for t in self.tokenizer.get_added_tokens_decoder().values())
 
+    @classmethod
+    def of_worker(cls, tokenizer_file: str) -> PieceTokens:
+        """The table of this Python worker, which all of its tasks share.
+
+        A tokenizer takes long to load and does not give all of its memory back. Task code
+        arrives by value, with new globals each time, so the table is kept on the
+        tokenizer library's own module, which stays loaded."""
+        import tokenizers
+
+        kept = vars(tokenizers).setdefault("_tables_of_worker", {})
+        if tokenizer_file not in kept:
+            kept[tokenizer_file] = cls(tokenizer_file)
+        return kept[tokenizer_file]
+
     def learn(self, pieces: list[str]) -> None:
         if len(self) > self.limit:
             self.clear()
         new = list(set(pieces) - self.keys())
-        self.update(zip(new, map(len, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
+        for lo in range(0, len(new), 4096):  # the encodings of a piece take far more room than its count
+            part = new[lo : lo + 4096]
+            self.update(zip(part, map(len, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)), strict=True))
 
 
 def count_tokens(texts: list[str | None], table: PieceTokens) -> np.ndarray:
@@ -154,7 +170,7 @@ def count_tokens(texts: list[str | None], table: PieceTokens) -> np.ndarray:
         elif text:
             parts.append(text)
             owner.append(i)
-    for lo, hi in slices(parts):
+    for lo, hi in slices(parts, SLICE_CHARS // 4):
         joined = "\n".join(parts[lo:hi]) + "\n"
         kinds = table.classes[np.frombuffer(joined.encode("utf-32-le"), np.uint32)]
         ends = np.cumsum([len(p) + 1 for p in parts[lo:hi]]) - 1
@@ -174,7 +190,7 @@ def token_count_column(text: Column, tokenizer_file: str) -> Column:
 
     @F.arrow_udf("bigint")
     def tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        table = PieceTokens(tokenizer_file)
+        table = PieceTokens.of_worker(tokenizer_file)
         for texts in batches:
             yield pa.array(count_tokens(texts.to_pylist(), table))
 
