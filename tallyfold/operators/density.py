@@ -18,12 +18,12 @@ from pyspark.sql import functions as F
 from ..session import cut_lineage
 from .neighbors import radius_pairs
 
-def connected_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_labels(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """(v, label): smallest vertex id of each vertex's component. ``edges`` hold
     (a, b) pairs, both directions are used."""
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).cache()
     labels = cut_lineage(vertices.select("v", F.col("v").alias("label")))
-    for rnd in range(1, max_rounds + 1):
+    while True:
         offers = both.join(labels.withColumnRenamed("v", "a"), on="a").select(F.col("b").alias("v"), "label")
         agg = labels.unionByName(offers).groupBy("v").agg(F.min("label").alias("label")).cache()
         # Pointer jumping: a label is a vertex of the same component, so its own
@@ -36,8 +36,7 @@ def connected_labels(vertices: DataFrame, edges: DataFrame, max_rounds: int = 10
         agg.unpersist()
         labels = new
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def dbscan(points: DataFrame, pid: str, vec: str, eps: float, min_points: int) -> DataFrame:

@@ -90,15 +90,16 @@ def centred(m: Moments):
     return mx, my, cxx, cxy, cyy
 
 
-def ols_fit(m: Moments, rcond: float = 1e-10) -> tuple[float, np.ndarray]:
-    """Least squares with an intercept; collinear predictors get the minimum-norm
-    solution, whose fitted values are the unique least-squares fit."""
-    mx, my, cxx, cxy, _ = centred(m)
-    vals, vecs = np.linalg.eigh(cxx)
-    keep = vals > rcond * max(vals.max(), 1e-300)
-    inv = (vecs[:, keep] / vals[keep]) @ vecs[:, keep].T
-    beta = inv @ cxy
-    return float(my - mx @ beta), beta
+def ols_fit(m: Moments, rcond: float = 1e-11) -> tuple[float, np.ndarray]:
+    """Least squares with an intercept, solved on standardised columns so that their
+    scales do not matter; collinear predictors get the minimum-norm solution there,
+    whose fitted values are the unique least-squares fit."""
+    st = standardise(m)
+    if not st.keep.any():
+        return float(st.my), np.zeros(len(st.keep))
+    vals, vecs = np.linalg.eigh(st.c)
+    keep = vals > rcond * vals.max()
+    return st.raw((vecs[:, keep] / vals[keep]) @ (vecs[:, keep].T @ st.b))
 
 
 def sse(m: Moments, intercept: float, beta: np.ndarray) -> float:
@@ -131,7 +132,7 @@ def standardise(m: Moments) -> Standardised:
     mx, my, cxx, cxy, cyy = centred(m)
     var = np.clip(np.diag(cxx), 0.0, None)
     sd = np.sqrt(var)
-    keep = sd > 1e-12 * max(1.0, float(np.abs(mx).max()) if len(mx) else 1.0)
+    keep = sd > 1e-7 * np.abs(mx) + 1e-12
     s = sd[keep]
     c = cxx[np.ix_(keep, keep)] / np.outer(s, s)
     b = cxy[keep] / s

@@ -20,7 +20,7 @@ from ..operators.metrics import accuracy_and_weighted_f1, class_report, confusio
 from ..operators.sampling import fold_assign, holdout_split
 from ..sources.tables import merge_latest, read_snapshot, snapshots
 from ..streaming import latest
-from ..session import read_table, work_dir
+from ..session import path_exists, read_table, work_dir
 from ..sources.files import read_csv, write_csv
 
 CORPUS_SCHEMA = T.StructType(
@@ -267,14 +267,19 @@ def document_mean_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 def fit_topic_model(spark: SparkSession, root: str, out_dir: str) -> tuple[str, str]:
     """Fit the hold-out multinomial naive Bayes model (smoothing 1) on the training
-    articles and store its term log-probabilities and log priors under ``out_dir``."""
+    articles and store its term log-probabilities and log priors under ``out_dir``.
+
+    A model that is already there is left as it is, so a restarted stream goes on with
+    the model that it began with. The priors are written last and complete it."""
+    model_path, priors_path = os.path.join(out_dir, "terms"), os.path.join(out_dir, "priors")
+    if path_exists(spark, os.path.join(priors_path, "_SUCCESS")):
+        return model_path, priors_path
     h = _holdout(spark, root)
     one = F.lit(1.0).alias("alpha")
     tr = h.train_terms.select(one, "article_id", "category", "term", "n")
     td = h.train_docs.select(one, "article_id", "category")
     class_term, class_docs = nb.multinomial_stats(tr, td, ["alpha"], "category")
     model, priors = nb.multinomial_model(class_term, class_docs, ["alpha"], "category", 1.0)
-    model_path, priors_path = os.path.join(out_dir, "terms"), os.path.join(out_dir, "priors")
     model.write.mode("overwrite").parquet(model_path)
     priors.write.mode("overwrite").parquet(priors_path)
     return model_path, priors_path

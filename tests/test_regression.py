@@ -62,3 +62,12 @@ def test_lasso_meets_optimality_conditions():
         on = coef != 0
         np.testing.assert_allclose(grad[on], lam * np.sign(coef[on]), atol=1e-5 * max(1.0, lam))
         assert np.all(np.abs(grad[~on]) <= lam * (1 + 1e-6) + 1e-9)
+
+
+def test_ols_is_exact_for_columns_of_very_different_scale():
+    X, y = _data()
+    X = X[:, :-1] * np.array([1.0, 1e7, 1e-4, 1.0, 1e3])
+    a, beta = rg.ols_fit(_moments(X, y))
+    A = np.column_stack([np.ones(len(y)), X])
+    coef, *_ = np.linalg.lstsq(A / np.abs(A).max(0), y, rcond=None)
+    np.testing.assert_allclose(a + X @ beta, A / np.abs(A).max(0) @ coef, rtol=1e-6, atol=1e-6)
