@@ -88,12 +88,13 @@ def step_probabilities(lg: DataFrame, temperature: float = 1.0) -> DataFrame:
     """(response_id, step, token, prob): softmax of logit / temperature over the
     step's candidates (a logit of minus infinity has probability 0), candidates
     with the same token merged by summing. The step maximum is subtracted before
-    exponentiating, so large logits do not overflow."""
+    exponentiating, so large logits do not overflow. Where all logits of a step are
+    minus infinity, its probabilities are null."""
     step = Window.partitionBy(*STEP)
     finite = F.col("logit") > F.lit(float("-inf"))
     z = F.when(finite, F.col("logit").cast("double") / F.lit(float(temperature)))
     e = F.when(finite, F.exp(F.col("_z") - F.max("_z").over(step))).otherwise(F.lit(0.0))
-    probs = lg.withColumn("_z", z).withColumn("_e", e).withColumn("_p", F.col("_e") / F.sum("_e").over(step))
+    probs = lg.withColumn("_z", z).withColumn("_e", e).withColumn("_p", F.try_divide("_e", F.sum("_e").over(step)))
     return probs.groupBy(*STEP, "token").agg(F.sum("_p").alias("prob"))
 
 

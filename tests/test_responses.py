@@ -47,6 +47,13 @@ def test_logit_issues_find_each_problem(spark):
     }
 
 
+def test_step_without_a_finite_logit_has_null_probabilities(spark):
+    low = float("-inf")
+    rows = [(1, 0, "a", low, True), (1, 0, "b", low, False), (1, 1, "a", 0.0, True)]
+    got = {(r.step, r.token): r.prob for r in rs.step_probabilities(spark.createDataFrame(rows, LOGIT_SCHEMA)).collect()}
+    assert got == {(0, "a"): None, (0, "b"): None, (1, "a"): 1.0}
+
+
 def test_expected_answer_cases(spark):
     cases = {
         "####42": "42",
