@@ -188,33 +188,3 @@ def radius_pairs(
         return res[[f.name for f in schema.fields]]
 
     return q.groupBy(*keys).cogroup(c.groupBy(*keys)).applyInPandas(local_pairs, schema)
-
-
-def neighbour_counts(points: DataFrame, radii: list[float], pid: str, vec: str, block_rows: int = 20_000) -> DataFrame:
-    """(id, r_idx, n): number of points within each radius (inclusive), the point
-    itself included, without emitting pairs."""
-    q, c = _prepare(points, points, [], pid, vec, pid, vec, None, block_rows)
-    keys = ["_qb", "_cb"]
-    ptype = points.schema[pid].dataType
-    schema = T.StructType([T.StructField("id", ptype), T.StructField("r_idx", T.IntegerType()), T.StructField("n", T.LongType())])
-    rs = np.asarray(radii, dtype="float64")
-
-    def local_counts(qdf: pd.DataFrame, cdf: pd.DataFrame) -> pd.DataFrame:
-        if len(qdf) == 0 or len(cdf) == 0:
-            return pd.DataFrame({"id": [], "r_idx": [], "n": []})
-        Q = _stack(qdf["_qv"])
-        C = _stack(cdf["_cv"])
-        rows = max(1, _CHUNK_CELLS // max(1, len(C)))
-        ids, idx, cnt = [], [], []
-        for s in range(0, len(Q), rows):
-            Qs = Q[s : s + rows]
-            d = np.sqrt(((Qs[:, None, :] - C[None, :, :]) ** 2).sum(axis=2))
-            for j, r in enumerate(rs):
-                n = (d <= r).sum(axis=1)
-                ids.extend(qdf["_q"].to_numpy()[s : s + rows])
-                idx.extend([j] * len(Qs))
-                cnt.extend(n)
-        return pd.DataFrame({"id": ids, "r_idx": np.asarray(idx, dtype="int32"), "n": np.asarray(cnt, dtype="int64")})
-
-    partial = q.groupBy(*keys).cogroup(c.groupBy(*keys)).applyInPandas(local_counts, schema)
-    return partial.groupBy("id", "r_idx").agg(F.sum("n").alias("n"))

@@ -169,11 +169,6 @@ def _case(tree: Tree, path: str, max_depth: int | None, value) -> Column:
     return F.when(go_left, _case(tree, path + ".l", max_depth, value)).otherwise(_case(tree, path + ".r", max_depth, value))
 
 
-def route(df: DataFrame, tree: Tree, out: str = "leaf", max_depth: int | None = None) -> DataFrame:
-    """Add the path of the node each row reaches (stopping at ``max_depth``)."""
-    return df.withColumn(out, _case(tree, "root", max_depth, lambda nd: F.lit(nd.path)))
-
-
 def predict(df: DataFrame, tree: Tree, out: str = "pred", max_depth: int | None = None) -> DataFrame:
     """Add the majority label of the reached node."""
     return df.withColumn(out, _case(tree, "root", max_depth, lambda nd: F.lit(nd.prediction)).cast("int"))
@@ -188,10 +183,3 @@ def leaves(tree: Tree, max_depth: int | None = None) -> list[Node]:
         if is_leaf:
             out.append(nd)
     return out
-
-
-def training_accuracy(tree: Tree, max_depth: int | None = None) -> float:
-    ls = leaves(tree, max_depth)
-    total = sum(nd.n for nd in ls)
-    right = sum(nd.n_pos if nd.prediction == 1 else nd.n - nd.n_pos for nd in ls)
-    return right / total if total else 0.0
