@@ -150,100 +150,70 @@ def lasso_objective(st: Standardised, beta: np.ndarray, lam: float) -> float:
     return 0.5 * (st.cyy - 2 * st.b @ beta + beta @ st.c @ beta) + lam * np.abs(beta).sum()
 
 
-def _active_set_solution(st: Standardised, beta: np.ndarray, lam: float) -> np.ndarray | None:
-    """The exact lasso minimiser for the active set and signs of ``beta``, if those
-    are the right ones: solve C_AA x = b_A - lam s_A and check that the signs hold and
-    that every inactive coordinate satisfies |b_j - (C x)_j| <= lam."""
-    active = np.nonzero(beta)[0]
-    if len(active) == 0:
-        return None
-    signs = np.sign(beta[active])
-    x, *_ = np.linalg.lstsq(st.c[np.ix_(active, active)], st.b[active] - lam * signs, rcond=None)
-    if np.any(np.sign(x) != signs):
-        return None
-    cand = np.zeros_like(beta)
-    cand[active] = x
-    grad = st.b - st.c @ cand
-    inactive = np.ones(len(beta), dtype=bool)
-    inactive[active] = False
-    if np.any(np.abs(grad[inactive]) > lam * (1 + 1e-9) + 1e-12):
-        return None
-    return cand
-
-
-def lasso_path(st: Standardised, lambdas: list[float], tol: float = 1e-9, max_sweeps: int = 20_000, refine_every: int = 5) -> list[np.ndarray]:
-    """Minimisers of RSS/(2n) + lambda |b|_1, warm-started along decreasing lambda,
-    each to a relative objective tolerance ``tol``.
-
-    Cyclic coordinate descent on the Gram matrix finds the active set and signs;
-    every few sweeps the exact solution on that active set is tried (a p x p solve),
-    which ends the search as soon as the set is right. Correlated predictors such as
-    pairwise products make plain coordinate descent crawl, which this avoids."""
+def duality_gap(st: Standardised, beta: np.ndarray, lam: float) -> float:
+    """How far the objective at ``beta`` can lie above its minimum: the distance to the
+    best dual point along the residual."""
+    grad = st.b - st.c @ beta
+    rss = max(st.cyy - 2 * st.b @ beta + beta @ st.c @ beta, 0.0)
+    if rss == 0:
+        return lam * float(np.abs(beta).sum())
+    along = st.cyy - st.b @ beta
+    bound = lam / max(np.abs(grad).max(initial=0.0), 1e-300)
+    scale = float(np.clip(along / rss, -bound, bound))
+    return lasso_objective(st, beta, lam) - (scale * along - 0.5 * scale * scale * rss)
+
+
+def _lasso(st: Standardised, beta: np.ndarray, lam: float, tol: float) -> np.ndarray:
+    """The lasso minimiser by an active set with known signs, starting from ``beta``.
+
+    For given signs the objective is quadratic. Each step moves towards its minimum over
+    the active predictors and stops where the objective is least among the points at which
+    a coefficient becomes zero; that coefficient leaves. Once the active ones are settled,
+    the predictor that gains most enters."""
     c, b = st.c, st.b
-    p = len(b)
-    diag = np.diag(c).copy()
-    diag[diag <= 0] = 1.0
-    rows = [np.ascontiguousarray(c[j]) for j in range(p)]
-    bl, dl = b.tolist(), diag.tolist()
-    beta = np.zeros(p)
-    grad_part = c @ beta
-    results: dict[int, np.ndarray] = {}
-    for li in sorted(range(len(lambdas)), key=lambda i: -lambdas[i]):
-        lam = lambdas[li]
-        f_old = lasso_objective(st, beta, lam)
-        coef = beta.tolist()
-        for sweep in range(1, max_sweeps + 1):
-            for j in range(p):
-                bj = coef[j]
-                r = bl[j] - float(grad_part[j]) + dl[j] * bj
-                if r > lam:
-                    new = (r - lam) / dl[j]
-                elif r < -lam:
-                    new = (r + lam) / dl[j]
-                else:
-                    new = 0.0
-                if new != bj:
-                    grad_part += (new - bj) * rows[j]
-                    coef[j] = new
-            beta = np.array(coef)
-            f_new = lasso_objective(st, beta, lam)
-            if abs(f_old - f_new) <= tol * max(abs(f_new), 1e-300):
+    sign = np.sign(beta)
+    for _ in range(100 * (len(b) + 1)):
+        grad = b - c @ beta
+        on = np.flatnonzero(sign)
+        if np.all(np.abs(grad[on] - lam * sign[on]) <= 1e-10 * lam):
+            gain = np.where(sign == 0, np.abs(grad), 0.0)
+            enters = int(gain.argmax())
+            if gain[enters] <= lam * (1 + 1e-9):
                 break
-            f_old = f_new
-            if sweep % refine_every == 0:
-                cand = _active_set_solution(st, beta, lam)
-                if cand is not None and lasso_objective(st, cand, lam) <= f_new:
-                    beta = cand
-                    grad_part = c @ beta
-                    break
-        results[li] = beta.copy()
+            sign[enters] = np.sign(grad[enters])
+            on = np.flatnonzero(sign)
+        vals, vecs = np.linalg.eigh(c[np.ix_(on, on)])
+        pull = vecs.T @ (grad[on] - lam * sign[on])
+        flat = vals <= 1e-12 * vals[-1]
+        # Along flat directions of collinear predictors only the penalty changes: go on
+        # until a coefficient is zero.
+        endless = np.abs(pull[flat]).max(initial=0.0) > 1e-9 * lam
+        step = vecs[:, flat] @ pull[flat] if endless else vecs[:, ~flat] @ (pull[~flat] / vals[~flat])
+        old = beta[on]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            zero_at = np.where(step * sign[on] < 0, -old / step, np.inf)
+        stops = np.unique(zero_at[(zero_at > 0) & ((zero_at < 1) | endless) & np.isfinite(zero_at)])
+        stops = stops[:1] if endless else np.append(stops, 1.0)
+        best, least = beta, lasso_objective(st, beta, lam)
+        for t in stops:
+            new = beta.copy()
+            new[on] = np.where(zero_at == t, 0.0, old + t * step)
+            if (value := lasso_objective(st, new, lam)) < least:
+                best, least = new, value
+        if best is beta:
+            break
+        beta = best
+        sign = np.sign(beta)
+    if duality_gap(st, beta, lam) > tol * lasso_objective(st, beta, lam):
+        raise ArithmeticError(f"no lasso fit within {tol} of the minimum at penalty {lam}")
+    return beta
+
+
+def lasso_path(st: Standardised, lambdas: list[float], tol: float = 1e-9) -> list[np.ndarray]:
+    """Minimisers of RSS/(2n) + lambda |b|_1, each started from that of the next larger
+    lambda. A fit whose duality gap exceeds ``tol`` of its objective is an error."""
+    beta = np.zeros(len(st.b))
+    results: dict[int, np.ndarray] = {}
+    for i in sorted(range(len(lambdas)), key=lambda i: -lambdas[i]):
+        results[i] = beta = _lasso(st, beta, lambdas[i], tol)
     return [results[i] for i in range(len(lambdas))]
-
-
-def paths_on_spark(spark, problems: dict[str, Standardised], lambdas: list[float], solver: str) -> dict[str, list[np.ndarray]]:
-    """Solve the penalty path of each named problem in its own Spark task.
-
-    Each problem is the p x p standardised Gram statistics of one fit (a fold's
-    training rows, or all training rows), so the tasks ship model-sized data only;
-    cross-validation fits, which are independent, then run in parallel."""
-    solve = {"lasso": lasso_path, "ridge": ridge_path}[solver]
-    rows = []
-    for name, st in problems.items():
-        rows.append((name, st.c.ravel().tolist(), st.b.tolist(), float(st.cyy), int(len(st.b))))
-    pdf = pd.DataFrame(rows, columns=["fit", "c", "b", "cyy", "p"])
-    df = spark.createDataFrame(pdf, "fit string, c array<double>, b array<double>, cyy double, p int")
-    df = df.repartition(len(rows), "fit")
-    lam_list = list(lambdas)
-
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        r = group.iloc[0]
-        p = int(r["p"])
-        st = Standardised(np.ones(p, dtype=bool), np.zeros(p), np.ones(p), 0.0, np.asarray(r["c"], dtype="float64").reshape(p, p), np.asarray(r["b"], dtype="float64"), float(r["cyy"]))
-        coefs = solve(st, lam_list)
-        return pd.DataFrame({"fit": [r["fit"]] * len(coefs), "i": list(range(len(coefs))), "coef": [c.tolist() for c in coefs]})
-
-    out = df.groupBy("fit").applyInPandas(run, "fit string, i int, coef array<double>").collect()
-    result: dict[str, list] = {name: [None] * len(lam_list) for name in problems}
-    for r in out:
-        result[r["fit"]][r["i"]] = np.asarray(r["coef"], dtype="float64")
-    return result

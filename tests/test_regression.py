@@ -71,3 +71,15 @@ def test_ols_is_exact_for_columns_of_very_different_scale():
     A = np.column_stack([np.ones(len(y)), X])
     coef, *_ = np.linalg.lstsq(A / np.abs(A).max(0), y, rcond=None)
     np.testing.assert_allclose(a + X @ beta, A / np.abs(A).max(0) @ coef, rtol=1e-6, atol=1e-6)
+
+
+def test_every_lasso_fit_is_within_its_tolerance_for_collinear_predictors():
+    X, y = _data(n=300, p=8)
+    X = np.column_stack([X, *[X[:, i] * X[:, j] for i in range(8) for j in range(i)], X[:, 0] * 1e7])
+    st = rg.standardise(_moments(X - X.mean(0), y - y.mean()))
+    lambdas = [10 ** (2 - 5 * i / 49) for i in range(50)]
+    path = rg.lasso_path(st, lambdas)
+    assert not path[0].any() and np.count_nonzero(path[-1]) > 5
+    for lam, coef in zip(lambdas, path):
+        assert 0 <= rg.duality_gap(st, coef, lam) + 1e-12 and rg.duality_gap(st, coef, lam) <= 1e-9 * rg.lasso_objective(st, coef, lam)
+    assert rg.duality_gap(st, path[-1] * 1.01, lambdas[-1]) > 1e-9
