@@ -5,7 +5,8 @@ built in two steps instead: rows are bucketed by the leading bits of their seede
 hash, bucket sizes are counted (a small aggregate), and each row's rank is the
 running count of earlier buckets plus its position inside its own bucket. The
 window is partitioned by bucket, so no task holds more than one bucket, and the
-result depends only on the ids, not on partitioning or on other columns.
+result depends only on the ids, not on partitioning or on other columns. A split needs
+only the last row of a part, so it is a filter and ranks nothing.
 """
 
 from __future__ import annotations
@@ -64,17 +65,44 @@ def with_unit(df: DataFrame, id_col: str, seed: int = 221, out: str = "_u") -> D
     return df.withColumn(out, hash_unit(id_col, seed))
 
 
+def split_bound(df: DataFrame, unit: str, tiebreak: str, share: float, few: int = 10_000) -> Column:
+    """Condition that holds for the ceil(share * n) rows of ``df`` with the smallest
+    (unit, tiebreak).
+
+    Counts per range of hashes narrow down where the last such row lies, until ``few``
+    rows are left to order. Each pass reads only the two columns, and splitting is then a
+    filter that moves no rows."""
+    keys = df.select(unit, tiebreak)
+    rank, low, bits = None, 0, HASH_BITS
+    while True:
+        step = min(13, bits)
+        part = F.shiftright(F.col(unit) - low, bits - step)
+        sizes = {r[0]: r[1] for r in keys.groupBy(part).count().collect()}
+        if rank is None:
+            rank = ceil_share(share, sum(sizes.values()))
+            if rank == 0:
+                return F.lit(False)
+        for at in sorted(sizes):
+            if rank <= sizes[at]:
+                break
+            rank -= sizes[at]
+        bits -= step
+        low += at << bits
+        keys = keys.filter(F.col(unit).between(low, low + (1 << bits) - 1))
+        if sizes[at] <= few or bits == 0:
+            break
+    last = keys.orderBy(unit, tiebreak).limit(rank).agg(F.max(F.struct(unit, tiebreak))).first()[0]
+    return (F.col(unit) < last[0]) | ((F.col(unit) == last[0]) & (F.col(tiebreak) <= F.lit(last[1])))
+
+
 def holdout_split(
     df: DataFrame, id_col: str, test_share: float = 0.3, seed: int = 221, out: str = "part"
 ) -> DataFrame:
     """Seeded, unstratified split of exact size: the ceil(test_share * n) rows with the
     smallest (hash, id) are 'test', the rest 'train'. ``df`` must be distinct by id."""
-    n = df.count()
-    n_test = ceil_share(test_share, n)
-    ranked = exact_rank(with_unit(df, id_col, seed), "_u", id_col, out="_r", n_rows=n)
-    return ranked.withColumn(out, F.when(F.col("_r") <= n_test, F.lit("test")).otherwise(F.lit("train"))).drop(
-        "_u", "_r"
-    )
+    hashed = with_unit(df, id_col, seed)
+    test = split_bound(hashed, "_u", id_col, test_share)
+    return hashed.withColumn(out, F.when(test, F.lit("test")).otherwise(F.lit("train"))).drop("_u")
 
 
 def test_mask(df: DataFrame, id_col: str, test_share: float = 0.3, seed: int = 221) -> DataFrame:
@@ -93,19 +121,10 @@ def three_way_split(
     out: str = "part",
 ) -> DataFrame:
     """Test part first, then ``validation_share`` of the rest for validation (56/14/30)."""
-    first = holdout_split(df, id_col, test_share, seed, out="_p1")
-    rest = first.filter(F.col("_p1") == "train")
-    m = rest.count()
-    n_val = ceil_share(validation_share, m)
-    ranked = exact_rank(with_unit(rest, id_col, seed + 1), "_u", id_col, out="_r", n_rows=m)
-    rest_parts = ranked.select(
-        id_col, F.when(F.col("_r") <= n_val, F.lit("validation")).otherwise(F.lit("train")).alias("_p2")
-    )
-    return (
-        first.join(rest_parts, on=id_col, how="left")
-        .withColumn(out, F.coalesce(F.col("_p2"), F.col("_p1")))
-        .drop("_p1", "_p2")
-    )
+    first = with_unit(holdout_split(df, id_col, test_share, seed, out=out), id_col, seed + 1)
+    rest = F.col(out) == "train"
+    validation = split_bound(first.filter(rest), "_u", id_col, validation_share)
+    return first.withColumn(out, F.when(rest & validation, F.lit("validation")).otherwise(F.col(out))).drop("_u")
 
 
 def fold_assign(

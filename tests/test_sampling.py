@@ -42,3 +42,17 @@ def test_oversample_equalises_classes_and_keeps_originals(spark):
     assert counts[0] == counts[1] == 78  # 78 ids of 103 are not multiples of 4
     originals = {r["id"] for r in out if r["copy"] == 0}
     assert originals == set(range(1, 104))
+
+
+def test_split_bound_is_the_same_however_far_it_narrows(spark):
+    df = sampling.with_unit(_table(spark, 1000), "id")
+    ordered = [r["id"] for r in df.orderBy("_u", "id").collect()]
+    for share, few in ((0.0, 5), (0.001, 5), (0.37, 1), (0.37, 10_000), (1.0, 5)):
+        below = {r["id"] for r in df.filter(sampling.split_bound(df, "_u", "id", share, few)).collect()}
+        assert below == set(ordered[: sampling.ceil_share(share, 1000)])
+    assert sampling.holdout_split(_table(spark).limit(0), "id").count() == 0
+
+
+def test_a_split_moves_no_rows(spark):
+    plan = sampling.holdout_split(spark.range(1000), "id")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
