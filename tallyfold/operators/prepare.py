@@ -6,6 +6,8 @@ applying is a projection, so a fitted transform also works on a stream.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,11 @@ def missing_to_null(df: DataFrame, sentinels: dict[str, float]) -> DataFrame:
 def fit_fill(train: DataFrame, cols: list[str], how: str = "mean") -> dict[str, float | None]:
     """Mean, or exact median (middle pair averaged), of each column's non-null values."""
     if how == "mean":
-        aggs = [F.avg(F.col(c).cast("double")).alias(c) for c in cols]
-    elif how == "median":
-        aggs = [F.median(F.col(c).cast("double")).alias(c) for c in cols]
-    else:
-        raise ValueError(f"unknown fill {how!r}")
-    row = train.agg(*aggs).first()
-    return {c: row[c] for c in cols}
+        row = train.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+        return {c: row[c] for c in cols}
+    if how == "median":
+        return {c: q[0] for c, q in exact_quantiles(train, cols, [0.5]).items()}
+    raise ValueError(f"unknown fill {how!r}")
 
 
 def apply_fill(df: DataFrame, fills: dict[str, float | None]) -> DataFrame:
@@ -89,10 +89,50 @@ def bins_from_edges(x: Column, edges: list[float]) -> Column:
     return F.when(x.isNotNull(), total.cast("int"))
 
 
-def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
-    """Linearly interpolated quantiles at 0-based position (n - 1) p."""
-    row = df.agg(*[F.percentile(F.col(col).cast("double"), F.lit(p)).alias(f"q{i}") for i, p in enumerate(probs)]).first()
-    return [row[f"q{i}"] for i in range(len(probs))]
+def exact_quantiles(df: DataFrame, cols: list[str], probs: list[float], bins: int = 500) -> dict[str, list[float | None]]:
+    """Linearly interpolated quantiles of each column at 0-based position (n - 1) p; None
+    for a column without values. Nulls, NaN and infinities are left out.
+
+    No task holds a column's values. The range around each wanted rank is cut into
+    ``bins``, whose counts and smallest and largest values tell which of them holds the
+    rank, until a bin has a single value."""
+    finite = [F.when(F.abs(F.col(c).cast("double")) < float("inf"), F.col(c).cast("double")).alias(f"v{i}") for i, c in enumerate(cols)]
+    values = df.select(*finite).persist()
+    ends = values.agg(*[f(f"v{i}").alias(f"{n}{i}") for i in range(len(cols)) for n, f in (("n", F.count), ("lo", F.min), ("hi", F.max))]).first()
+    # (column, rank) -> smallest and largest value of its range, and values below that.
+    ranges, found = {}, {}
+    for i in range(len(cols)):
+        for p in probs if ends[f"n{i}"] else []:
+            at = (ends[f"n{i}"] - 1) * p
+            ranges |= {(i, k): (ends[f"lo{i}"], ends[f"hi{i}"], 0) for k in (math.floor(at), math.ceil(at))}
+    while True:
+        found |= {key: lo for key, (lo, hi, _) in ranges.items() if lo == hi}
+        ranges = {key: r for key, r in ranges.items() if key not in found}
+        if not ranges:
+            break
+        open_ranges = sorted({(i, *r) for (i, _), r in ranges.items()})
+        parts = []
+        for j, (i, lo, hi, _) in enumerate(open_ranges):
+            v = F.col(f"v{i}")
+            share = (v / bins - lo / bins) / (hi / bins - lo / bins)
+            parts.append(F.when(v.between(lo, hi), F.struct(F.lit(j).alias("j"), F.least(F.floor(share * bins), F.lit(bins - 1)).alias("bin"), v.alias("v"))))
+        inside = values.select(F.explode(F.array_compact(F.array(*parts))).alias("s")).select("s.*")
+        rows = inside.groupBy("j", "bin").agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+        rows.sort(key=lambda r: (r.j, r.bin))
+        for (i, rank), r in ranges.items():
+            below = r[2]
+            for row in (x for x in rows if x.j == open_ranges.index((i, *r))):
+                if rank < below + row.n:
+                    ranges[i, rank] = (row.lo, row.hi, below)
+                    break
+                below += row.n
+    values.unpersist()
+
+    def between(i: int, at: float) -> float:
+        low, high = math.floor(at), math.ceil(at)
+        return found[i, low] if low == high else (high - at) * found[i, low] + (at - low) * found[i, high]
+
+    return {c: [between(i, (ends[f"n{i}"] - 1) * p) if ends[f"n{i}"] else None for p in probs] for i, c in enumerate(cols)}
 
 
 def cyclic_pair(x: Column, period: Column | float) -> tuple[Column, Column]:

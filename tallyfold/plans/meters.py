@@ -190,7 +190,7 @@ def equal_width_bins(spark: SparkSession, root: str, bins: int = 10) -> DataFram
 
 def equal_frequency_bins(spark: SparkSession, root: str) -> DataFrame:
     df = distinct_readings(spark, root).select("reading_id", "energy_usage").cache()
-    edges = prepare.exact_quantiles(df, "energy_usage", [0.25, 0.5, 0.75])
+    edges = prepare.exact_quantiles(df, ["energy_usage"], [0.25, 0.5, 0.75])["energy_usage"]
     edges = [e for e in edges if e is not None]
     return df.select("reading_id", "energy_usage", prepare.bins_from_edges(F.col("energy_usage"), edges).alias("usage_bin"))
 
