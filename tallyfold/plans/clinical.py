@@ -251,39 +251,31 @@ def feature_information_gain(spark: SparkSession, root: str) -> DataFrame:
     return base.join(best, on="feature", how="left").select("feature", "n", "parent_entropy", "best_threshold", "gain")
 
 
-def cfs_select(spark: SparkSession, root: str) -> DataFrame:
-    """Correlation-based feature selection: one aggregation for all correlations, then
-    a greedy forward search on the small feature-by-feature matrix."""
-    cands = [*COUNTS, *LABS, *GRADES]
-    rec = records(spark, root)
-    pairs = [(f, LABEL) for f in cands] + [(a, b) for i, a in enumerate(cands) for b in cands[i + 1 :]]
-    res = pairwise_correlations(rec, pairs)
-    rc = {a: abs(r) if r is not None else 0.0 for a, b, _, r in res if b == LABEL}
-    rff = {}
-    for a, b, _, r in res:
-        if b != LABEL:
-            rff[(a, b)] = rff[(b, a)] = abs(r) if r is not None else 0.0
-
-    def merit(subset):
+def cfs_steps(rec: DataFrame, cands: list[str], label: str) -> list[tuple[int, str, float]]:
+    """(step, feature, merit) of the greedy forward search for the feature subset that
+    correlates with the label but little with itself: one aggregation for all
+    correlations, then a search on the small feature-by-feature matrix."""
+    pairs = [(f, label) for f in cands] + [(a, b) for i, a in enumerate(cands) for b in cands[i + 1 :]]
+    size = {frozenset((a, b)): abs(r) if r is not None else 0.0 for a, b, _, r in pairwise_correlations(rec, pairs)}
+
+    def merit(subset: list[str]) -> float:
         k = len(subset)
-        mean_cf = sum(rc[f] for f in subset) / k
-        pairs_ = [(a, b) for i, a in enumerate(subset) for b in subset[i + 1 :]]
-        mean_ff = sum(rff[p] for p in pairs_) / len(pairs_) if pairs_ else 0.0
-        return k * mean_cf / math.sqrt(k + k * (k - 1) * mean_ff)
-
-    chosen: list[str] = []
-    best = -math.inf
-    steps = []
-    while True:
-        options = [(merit(chosen + [f]), -i, f) for i, f in enumerate(cands) if f not in chosen]
-        if not options:
-            break
-        m, _, f = max(options)
-        if chosen and not m > best:
+        own = [size[frozenset((a, b))] for i, a in enumerate(subset) for b in subset[i + 1 :]]
+        return sum(size[frozenset((f, label))] for f in subset) / math.sqrt(k + 2 * sum(own))
+
+    steps: list[tuple[int, str, float]] = []
+    while len(steps) < len(cands):
+        chosen = [f for _, f, _ in steps]
+        best, _, feature = max((merit([*chosen, f]), -i, f) for i, f in enumerate(cands) if f not in chosen)
+        if steps and best <= steps[-1][2]:
             break
-        chosen.append(f)
-        best = m
-        steps.append((len(chosen), f, m))
+        steps.append((len(steps) + 1, feature, best))
+    return steps
+
+
+def cfs_select(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation-based feature selection for the fibrillation target."""
+    steps = cfs_steps(records(spark, root), [*COUNTS, *LABS, *GRADES], LABEL)
     return spark.createDataFrame(steps, "step int, feature string, merit double")
 
 
