@@ -47,9 +47,10 @@ def term_counts(docs: DataFrame, id_col: str = "article_id", text_col: str = "te
     )
 
 
-def document_frequency(counts: DataFrame, id_col: str = "article_id") -> DataFrame:
-    """(term, df): number of documents holding each term."""
-    return counts.groupBy("term").agg(F.countDistinct(id_col).alias("df"))
+def document_frequency(counts: DataFrame) -> DataFrame:
+    """(term, df): number of documents holding each term; ``counts`` has one row per
+    document and term."""
+    return counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
 
 
 def tfidf(counts: DataFrame, train_ids: DataFrame, id_col: str = "article_id") -> DataFrame:
@@ -60,7 +61,7 @@ def tfidf(counts: DataFrame, train_ids: DataFrame, id_col: str = "article_id") -
     """
     train_counts = counts.join(train_ids.select(id_col), on=id_col, how="left_semi")
     n_train = train_ids.select(id_col).distinct().count()
-    dfs = document_frequency(train_counts, id_col)
+    dfs = document_frequency(train_counts)
     idf = dfs.select("term", (F.log((1.0 + n_train) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
     raw = counts.join(idf, on="term", how="inner").select(id_col, "term", (F.col("n") * F.col("idf")).alias("raw"))
     w = Window.partitionBy(id_col)

@@ -8,6 +8,7 @@ split is defined.
 
 from __future__ import annotations
 
+import logging
 import math
 
 import numpy as np
@@ -26,7 +27,9 @@ from ..operators.metrics import accuracy_and_weighted_f1, fold_summary
 from ..operators.neighbors import knn_join
 from ..operators.sampling import fold_assign, holdout_split, oversample, test_mask, three_way_split, with_unit
 from ..operators.stats import best_per_key, pairwise_correlations, threshold_candidates
-from ..session import read_table
+from ..session import read_table, work_dir
+
+log = logging.getLogger(__name__)
 
 LABEL = "y_fibrillation"
 TARGETS = ["y_fibrillation", "y_rupture", "y_relapse", "y_heart_failure", "lethal_outcome"]
@@ -119,7 +122,12 @@ def integer_matrix(df: DataFrame, features: list[str], label: str) -> tuple[Data
 
 
 def clinical_integer_matrix(spark: SparkSession, root: str) -> DataFrame:
-    kept, _ = integer_matrix(records(spark, root), FLAGS, LABEL)
+    """Complete records as integers. Rejected rows are written to the work folder, and
+    their number and place are logged."""
+    kept, rejected = integer_matrix(records(spark, root), FLAGS, LABEL)
+    path = work_dir(spark, "clinical-rejected")
+    rejected.write.parquet(path)
+    log.warning("%d incomplete or non-integer records left out, kept in %s", spark.read.schema(rejected.schema).parquet(path).count(), path)
     return kept
 
 
