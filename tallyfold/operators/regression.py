@@ -163,7 +163,7 @@ def duality_gap(st: Standardised, beta: np.ndarray, lam: float) -> float:
     return lasso_objective(st, beta, lam) - (scale * along - 0.5 * scale * scale * rss)
 
 
-def _lasso(st: Standardised, beta: np.ndarray, lam: float, tol: float) -> np.ndarray:
+def _lasso(st: Standardised, beta: np.ndarray, lam: float) -> np.ndarray:
     """The lasso minimiser by an active set with known signs, starting from ``beta``.
 
     For given signs the objective is quadratic. Each step moves towards its minimum over
@@ -172,11 +172,15 @@ def _lasso(st: Standardised, beta: np.ndarray, lam: float, tol: float) -> np.nda
     the predictor that gains most enters."""
     c, b = st.c, st.b
     sign = np.sign(beta)
+    # With nearly collinear predictors rounding can hide a gain: active ones that gain
+    # nothing more count as settled, and a predictor that enters in vain waits.
+    settled, waits = False, np.zeros(len(b), dtype=bool)
     for _ in range(100 * (len(b) + 1)):
         grad = b - c @ beta
         on = np.flatnonzero(sign)
-        if np.all(np.abs(grad[on] - lam * sign[on]) <= 1e-10 * lam):
-            gain = np.where(sign == 0, np.abs(grad), 0.0)
+        enters = None
+        if settled or np.all(np.abs(grad[on] - lam * sign[on]) <= 1e-10 * lam):
+            gain = np.where((sign == 0) & ~waits, np.abs(grad), 0.0)
             enters = int(gain.argmax())
             if gain[enters] <= lam * (1 + 1e-9):
                 break
@@ -201,19 +205,39 @@ def _lasso(st: Standardised, beta: np.ndarray, lam: float, tol: float) -> np.nda
             if (value := lasso_objective(st, new, lam)) < least:
                 best, least = new, value
         if best is beta:
-            break
+            settled = True
+            if enters is not None:
+                waits[enters] = True
+        else:
+            settled, waits[:] = False, False
         beta = best
         sign = np.sign(beta)
-    if duality_gap(st, beta, lam) > tol * lasso_objective(st, beta, lam):
-        raise ArithmeticError(f"no lasso fit within {tol} of the minimum at penalty {lam}")
+    return beta
+
+
+def _descend(st: Standardised, beta: np.ndarray, lam: float, sweeps: int) -> np.ndarray:
+    """``beta`` after some sweeps of cyclic coordinate descent."""
+    beta = beta.copy()
+    for j in list(range(len(beta))) * sweeps:
+        pull = st.b[j] - st.c[j] @ beta + beta[j] * st.c[j, j]
+        beta[j] = np.sign(pull) * max(abs(pull) - lam, 0.0) / st.c[j, j]
     return beta
 
 
 def lasso_path(st: Standardised, lambdas: list[float], tol: float = 1e-9) -> list[np.ndarray]:
     """Minimisers of RSS/(2n) + lambda |b|_1, each started from that of the next larger
-    lambda. A fit whose duality gap exceeds ``tol`` of its objective is an error."""
+    lambda, until the duality gap is at most ``tol`` of the objective. Where rounding
+    stops the active set short of that, it starts again from zero after a few sweeps of
+    coordinate descent, each time some more; a fit that stays above is an error."""
     beta = np.zeros(len(st.b))
     results: dict[int, np.ndarray] = {}
     for i in sorted(range(len(lambdas)), key=lambda i: -lambdas[i]):
-        results[i] = beta = _lasso(st, beta, lambdas[i], tol)
+        for again in range(50):
+            beta = _lasso(st, beta, lambdas[i])
+            if duality_gap(st, beta, lambdas[i]) <= tol * lasso_objective(st, beta, lambdas[i]):
+                break
+            beta = _descend(st, np.zeros(len(beta)), lambdas[i], again)
+        else:
+            raise ArithmeticError(f"no lasso fit within {tol} of the minimum at penalty {lambdas[i]}")
+        results[i] = beta
     return [results[i] for i in range(len(lambdas))]
