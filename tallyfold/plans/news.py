@@ -240,26 +240,28 @@ def vocabulary_vectors(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def mean_vectors(docs: DataFrame, words: DataFrame, first_terms: int | None = None) -> DataFrame:
+    """(article_id, vector, n_terms): mean of the vectors that ``words`` (term, vector)
+    has for an article's terms, of all or the first ``first_terms``. Unknown terms count
+    as zero vectors; articles without terms have a null vector."""
+    positions = text.term_positions(docs)
+    if first_terms is not None:
+        positions = positions.filter(F.col("pos") < first_terms)
+    n_terms = positions.groupBy("article_id").agg(F.count(F.lit(1)).cast("int").alias("n_terms"))
+    sums = F.array(*[F.sum(F.col("vector")[d].cast("double")) for d in range(VECTOR_DIMS)])
+    vec = positions.join(words, on="term", how="inner").groupBy("article_id").agg(sums.alias("_s"))
+    out = docs.select("article_id").join(n_terms, on="article_id", how="left").join(vec, on="article_id", how="left")
+    n = F.coalesce(F.col("n_terms"), F.lit(0))
+    total = F.coalesce(F.col("_s"), F.array_repeat(F.lit(0.0), VECTOR_DIMS))
+    return out.select("article_id", F.when(n > 0, F.transform(total, lambda s: s / n)).alias("vector"), n.alias("n_terms"))
+
+
 def document_mean_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """Mean pretrained vector of each article's first 70 terms; unknown terms count as
-    zero vectors. Averaged per (article, dimension) by a Spark aggregation."""
-    h, vocab, positions = _positions_and_vocab(spark, root)
+    """Mean pretrained vector of each article's first 70 terms; terms outside the
+    vocabulary or without a vector count as zero vectors."""
+    h, vocab, _ = _positions_and_vocab(spark, root)
     words = word_vectors(spark, root).select(F.col("word").alias("term"), "vector")
-    known = vocab.join(words, on="term", how="inner").select("term", "vector")
-    first = positions.filter(F.col("pos") < SEQUENCE_LENGTH)
-    n_terms = first.groupBy("article_id").agg(F.count(F.lit(1)).cast("int").alias("n_terms"))
-    dims = first.join(known, on="term", how="inner").select(
-        "article_id", F.posexplode("vector").alias("dim", "v")
-    )
-    sums = dims.groupBy("article_id", "dim").agg(F.sum(F.col("v").cast("double")).alias("s"))
-    vec = sums.groupBy("article_id").agg(F.map_from_entries(F.collect_list(F.struct("dim", "s"))).alias("_m"))
-    out = h.docs.select("article_id").join(n_terms, on="article_id", how="left").join(vec, on="article_id", how="left")
-    n = F.coalesce(F.col("n_terms"), F.lit(0))
-    vector = F.when(
-        n > 0,
-        F.transform(F.sequence(F.lit(0), F.lit(VECTOR_DIMS - 1)), lambda d: F.coalesce(F.col("_m")[d], F.lit(0.0)) / n),
-    )
-    return out.select("article_id", vector.alias("vector"), n.cast("int").alias("n_terms"))
+    return mean_vectors(h.docs, vocab.join(words, on="term", how="inner").select("term", "vector"), SEQUENCE_LENGTH)
 
 
 # Streaming scoring ---------------------------------------------------------------
