@@ -29,10 +29,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
-    groups = near_duplicates(docs, words=3, max_bits=2)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("first")).distinct()
-    return docs.join(first, F.col("doc_id").eqNullSafe(F.col("first")), "left_semi").dropDuplicates(["doc_id"])
+    """Keep one document of each group of near duplicates: the one with the smallest id,
+    then the smallest hash of its text. Ids may be missing or shared by different texts."""
+    own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5("text").alias("digest"))
+    marked = docs.withColumn("own", own)
+    first = near_duplicates(marked, words=3, max_bits=2, key="own").select(F.col("component_id").alias("own")).distinct()
+    return marked.join(first, "own", "left_semi").dropDuplicates(["own"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tallyfold.llm import benchmark_leaks, language, line_rules, mixing, quality, repeated_passages, simhash, tokens
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon phi chi psi omega".split()
@@ -52,6 +53,14 @@ def test_simhash_groups(docs):
     assert Counter((r.doc_id, r.fingerprint % 2**64, r.component_id) for r in got) == Counter(zip([r.doc_id for r in rows], prints, label, strict=True))
 
 
+def test_one_document_of_each_group_stays_whatever_its_id(spark):
+    a, b, c, d, e = (made_up(100 + i, 60) for i in range(5))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (8, e), (3, e), (None, e), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, a), (None, b), (7, c), (7, d), (3, e), (9, None)])
+
+
 def test_repeated_passages(docs, monkeypatch):
     size = 40
     rows = docs.where("doc_id <> 49").select("doc_id", "text").collect()
