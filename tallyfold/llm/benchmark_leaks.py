@@ -4,7 +4,8 @@ Words are canonicalised into a template: numbers, names and units become typed
 placeholders, everything else its lower-case form. Windows of template words of all
 documents are hash-joined with those of the benchmark. Windows that continue each other
 form a passage, and its slots are then compared: the same value of the benchmark must
-always stand for the same value in the document and the reverse. A question whose
+always stand for the same value in the document and the reverse. A passage is split at a
+slot that breaks this, and stretches with identical values always count. A question whose
 numbers were exchanged passes; unrelated text that only has numbers in the same places
 does not.
 """
@@ -124,17 +125,24 @@ def index_items(items: list[tuple[int, str]], length: int) -> BenchmarkIndex:
     return BenchmarkIndex(hashes[order], item[order], at[order], [i for i, _ in items], [w for w, _ in templates], [v for _, v in templates], maybe)
 
 
-def _consistent(words: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> tuple[bool, bool]:
-    """Whether slot values map one to one, and whether any value was exchanged."""
-    slot = words <= UNIT_SLOT
-    pairs = {*zip(ours[slot].tolist(), theirs[slot].tolist(), strict=True)}
-    one_to_one = len({a for a, _ in pairs}) == len(pairs) == len({b for _, b in pairs})
-    return one_to_one, any(a != b for a, b in pairs)
+def _parts(slot: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches of a passage (first word, end) that count: those with identical values,
+    and those between slots whose values contradict an earlier slot of the stretch."""
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], ours == theirs, [False]))))
+    parts = [(int(a), int(b)) for a, b in zip(edges[::2], edges[1::2], strict=True)]
+    start, there, back = 0, {}, {}
+    for i in np.flatnonzero(slot).tolist():
+        a, b = int(ours[i]), int(theirs[i])
+        if there.setdefault(a, b) != b or back.setdefault(b, a) != a:
+            parts.append((start, i))
+            start, there, back = i + 1, {}, {}
+    return [*parts, (start, len(slot))]
 
 
 def find_leaks(words: np.ndarray, values: np.ndarray, index: BenchmarkIndex, length: int) -> dict[int, tuple[int, int, bool]]:
-    """For each item with a consistent passage in a document: words of the item that the
-    document's passages cover, the longest passage and whether values were exchanged."""
+    """For each item with a passage in a document: words of the item that the document's
+    passages cover, the longest passage and whether values were exchanged in it. A passage
+    is split where its slots disagree; its parts count if they hold a whole window."""
     hashes = window_hashes(words, length)
     here = np.flatnonzero(index.maybe[hashes & np.uint64((1 << 20) - 1)] & (hashes != 0))
     lo, hi = (np.searchsorted(index.hashes, hashes[here], side) for side in ("left", "right"))
@@ -152,10 +160,12 @@ def find_leaks(words: np.ndarray, values: np.ndarray, index: BenchmarkIndex, len
     best: dict[int, tuple[int, bool]] = {}
     for a, b in zip(first, last, strict=True):
         k, q, p, size = int(item[a]), item_at[a], doc_at[a], item_at[b] - item_at[a] + length
-        agrees, exchanged = _consistent(words[p : p + size], index.values[k][q : q + size], values[p : p + size])
-        if agrees:
-            covered.setdefault(k, np.zeros(len(index.words[k]), bool))[q : q + size] = True
-            best[k] = max(best.get(k, (0, False)), (int(size), exchanged))
+        ours, theirs, windows = index.values[k][q : q + size], values[p : p + size], doc_at[a : b + 1] - p
+        for start, end in _parts(words[p : p + size] <= UNIT_SLOT, ours, theirs):
+            at = np.searchsorted(windows, start)
+            if at < len(windows) and windows[at] + length <= end:
+                covered.setdefault(k, np.zeros(len(index.words[k]), bool))[q + start : q + end] = True
+                best[k] = max(best.get(k, (0, False)), (end - start, bool((ours[start:end] != theirs[start:end]).any())))
     return {k: (int(covered[k].sum()), *best[k]) for k in covered}
 
 

@@ -160,6 +160,16 @@ def test_benchmark_leaks(spark):
     assert {r.doc_id for r in benchmark_leaks.without_leaks(docs, bench, least_share=0.9, least_words=20).collect()} == {2, 3, 4}
 
 
+def test_one_contradicting_number_does_not_hide_a_leak(spark):
+    item = "Each of the 12 boxes on the shelf holds some red balls and each of the 12 bags on the floor holds 30 green balls so how many balls are there in all"
+    one_changed = item.replace("12 bags", "13 bags")
+    made_equal = item.replace("12", "40").replace("30", "40")
+    docs = spark.createDataFrame([(0, one_changed), (1, made_equal)], "doc_id long, text string")
+    rows = {r.doc_id: r for r in benchmark_leaks.benchmark_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()}
+    n = len(item.split())
+    assert {k: r.matched_words for k, r in rows.items()} == {0: n - 1, 1: n - 1}
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert simhash.near_duplicates(empty, 3, 2).count() == 0
