@@ -2,18 +2,19 @@
 
 Words are canonicalised into a template: numbers, names and units become typed
 placeholders, everything else its lower-case form. Windows of template words of all
-documents are hash-joined with those of the benchmark. Windows that continue each other
-form a passage, and its slots are then compared: the same value of the benchmark must
-always stand for the same value in the document and the reverse. A passage is split at a
-slot that breaks this, and stretches with identical values always count. A question whose
-numbers were exchanged passes; unrelated text that only has numbers in the same places
+documents are hash-joined with those of the benchmark, and so are windows of the literal
+words, which also find copies that are mostly numbers and names, or short. Windows that
+continue each other form a passage, and its slots are then compared: the same value of
+the benchmark must always stand for the same value in the document and the reverse. A
+passage is split at a slot that breaks this, and stretches with identical values always
+count. A question whose numbers were exchanged passes; unrelated text that only has numbers in the same places
 does not.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -84,23 +85,33 @@ def template(text: str, codes: WordCodes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """Hash of each window of ``length`` template words; 0 where over half are slots."""
-    n = len(words) - length + 1
-    if n < 1:
-        return np.zeros(0, np.uint64)
+    """Hash of each window of ``length`` words."""
+    n = max(len(words) - length + 1, 0)
     mixed = words.astype(np.uint64)
     out = np.zeros(n, np.uint64)
     for k in range(length):
         out = (out ^ mixed[k : k + n]) * np.uint64(0x9E3779B97F4A7C15)
         out ^= out >> np.uint64(29)
-    slots = np.concatenate(([0], np.cumsum(words <= UNIT_SLOT)))
-    out[2 * (slots[length:] - slots[:-length]) > length] = 0
     return out
 
 
+def windows(words: np.ndarray, values: np.ndarray, length: int, shorter: Iterable[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and first word of the windows of a text: by template words unless over half
+    are slots, and by the literal words, these also for the lengths in ``shorter``."""
+    by_template, literal = window_hashes(words, length), window_hashes(values, length)
+    literal[literal == by_template] = 0
+    slots = np.concatenate(([0], np.cumsum(words <= UNIT_SLOT)))
+    if len(by_template):
+        by_template[2 * (slots[length:] - slots[: len(by_template)]) > length] = 0
+    rows = [by_template, literal, *(window_hashes(values, n) for n in shorter)]
+    hashes, at = np.concatenate(rows), np.concatenate([np.arange(len(r)) for r in rows])
+    return hashes[hashes != 0], at[hashes != 0]
+
+
 @dataclass
 class BenchmarkIndex:
-    """All windows of some benchmark items, sorted by hash, and the items themselves."""
+    """All windows of some benchmark items, sorted by hash, and the items themselves.
+    An item with fewer words than a window is one window; ``shorter`` has these lengths."""
 
     hashes: np.ndarray
     item: np.ndarray
@@ -109,20 +120,21 @@ class BenchmarkIndex:
     words: list[np.ndarray]
     values: list[np.ndarray]
     maybe: np.ndarray
+    shorter: list[int]
 
 
 def index_items(items: list[tuple[int, str]], length: int) -> BenchmarkIndex:
     codes = WordCodes()
     templates = [template(text or "", codes) for _, text in items]
-    windows = [window_hashes(w, length) for w, _ in templates]
-    hashes = np.concatenate([*windows, np.zeros(0, np.uint64)])
-    item = np.repeat(np.arange(len(items)), [len(w) for w in windows])
-    at = np.concatenate([*(np.arange(len(w)) for w in windows), np.zeros(0, np.int64)]).astype(np.int64)
+    found = [windows(w, v, min(length, len(w))) for w, v in templates]
+    hashes = np.concatenate([*(h for h, _ in found), np.zeros(0, np.uint64)])
+    item = np.repeat(np.arange(len(items)), np.array([len(h) for h, _ in found], np.int64))
+    at = np.concatenate([*(a for _, a in found), np.zeros(0, np.int64)]).astype(np.int64)
     order = np.argsort(hashes, kind="stable")
-    order = order[hashes[order] != 0]
     maybe = np.zeros(1 << 20, bool)
     maybe[hashes & np.uint64((1 << 20) - 1)] = True
-    return BenchmarkIndex(hashes[order], item[order], at[order], [i for i, _ in items], [w for w, _ in templates], [v for _, v in templates], maybe)
+    shorter = sorted({len(w) for w, _ in templates if 0 < len(w) < length})
+    return BenchmarkIndex(hashes[order], item[order], at[order], [i for i, _ in items], [w for w, _ in templates], [v for _, v in templates], maybe, shorter)
 
 
 def _parts(slot: np.ndarray, ours: np.ndarray, theirs: np.ndarray) -> list[tuple[int, int]]:
@@ -143,9 +155,10 @@ def find_leaks(words: np.ndarray, values: np.ndarray, index: BenchmarkIndex, len
     """For each item with a passage in a document: words of the item that the document's
     passages cover, the longest passage and whether values were exchanged in it. A passage
     is split where its slots disagree; its parts count if they hold a whole window."""
-    hashes = window_hashes(words, length)
-    here = np.flatnonzero(index.maybe[hashes & np.uint64((1 << 20) - 1)] & (hashes != 0))
-    lo, hi = (np.searchsorted(index.hashes, hashes[here], side) for side in ("left", "right"))
+    hashes, here = windows(words, values, length, index.shorter)
+    maybe = index.maybe[hashes & np.uint64((1 << 20) - 1)]
+    hashes, here = hashes[maybe], here[maybe]
+    lo, hi = (np.searchsorted(index.hashes, hashes, side) for side in ("left", "right"))
     here, lo, n = here[hi > lo], lo[hi > lo], (hi - lo)[hi > lo]
     if not len(here):
         return {}
@@ -159,11 +172,13 @@ def find_leaks(words: np.ndarray, values: np.ndarray, index: BenchmarkIndex, len
     covered: dict[int, np.ndarray] = {}
     best: dict[int, tuple[int, bool]] = {}
     for a, b in zip(first, last, strict=True):
-        k, q, p, size = int(item[a]), item_at[a], doc_at[a], item_at[b] - item_at[a] + length
-        ours, theirs, windows = index.values[k][q : q + size], values[p : p + size], doc_at[a : b + 1] - p
+        k, q, p = int(item[a]), item_at[a], doc_at[a]
+        width = min(length, len(index.words[k]))
+        size = item_at[b] - q + width
+        ours, theirs, begins = index.values[k][q : q + size], values[p : p + size], doc_at[a : b + 1] - p
         for start, end in _parts(words[p : p + size] <= UNIT_SLOT, ours, theirs):
-            at = np.searchsorted(windows, start)
-            if at < len(windows) and windows[at] + length <= end:
+            at = np.searchsorted(begins, start)
+            if at < len(begins) and begins[at] + width <= end:
                 covered.setdefault(k, np.zeros(len(index.words[k]), bool))[q + start : q + end] = True
                 best[k] = max(best.get(k, (0, False)), (end - start, bool((ours[start:end] != theirs[start:end]).any())))
     return {k: (int(covered[k].sum()), *best[k]) for k in covered}
@@ -185,10 +200,11 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, leas
     ``item_id``, ``matched_words``, ``item_share``, ``longest_passage``, ``exchanged``.
 
     An item counts as leaked if consistent passages cover ``least_words`` of its words or
-    ``least_share`` of them. Items with fewer words than a window (``length``) cannot be
-    told from chance and never match. A large benchmark is searched for in blocks, with one
-    pass over the documents for each. Null and empty texts match nothing; repeated rows of
-    either table give the same row once."""
+    ``least_share`` of them. Items with fewer words than a window (``length``) match where
+    all their words stand in a row; signs between words, as in 7 + 5, are not compared. A
+    large benchmark is searched for in blocks, with one pass over the documents for each.
+    Null and empty texts match nothing; repeated rows of either table give the same row
+    once."""
     parts = [
         docs.select("doc_id", F.explode(leak_column(F.col("text"), index, length, least_words, least_share)).alias("leak")).select("doc_id", "leak.*")
         for index in indexes(docs.sparkSession, benchmark, length)

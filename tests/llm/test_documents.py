@@ -170,6 +170,16 @@ def test_one_contradicting_number_does_not_hide_a_leak(spark):
     assert {k: r.matched_words for k, r in rows.items()} == {0: n - 1, 1: n - 1}
 
 
+def test_copies_of_short_items_and_of_items_full_of_slots_are_found(spark):
+    items = ["What is 15% of 80?", "12 + 7 + 30 + 45 + 9 + 81 + 66 equals 250", "The Old Man And The Sea By Ernest Hemingway", "Name 3 rivers"]
+    texts = [f"{made_up(i, 40)}. {item} {made_up(i + 9, 40)}" for i, item in enumerate(items[:3])] + ["What is 15% of 90? Name 4 rivers", ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([*enumerate(items), (9, ""), (10, "?!")], "item_id long, text string")
+    got = benchmark_leaks.benchmark_leaks(docs, bench).collect()
+    assert {(r.doc_id, r.item_id, r.item_share, r.exchanged) for r in got} == {(i, i, 1.0, False) for i in range(3)}
+    assert benchmark_leaks.benchmark_leaks(docs, bench.limit(0)).count() == 0
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert simhash.near_duplicates(empty, 3, 2).count() == 0
