@@ -41,3 +41,16 @@ def bounded_sample(df: DataFrame, key: Column, limit: int) -> DataFrame:
     if total <= limit:
         return df
     return df.where(F.pmod(F.xxhash64(key), F.lit(1 << 30)) < int(limit / total * (1 << 30))).limit(2 * limit)
+
+
+def free_names(columns: Sequence[str], *wanted: str) -> list[str]:
+    """Names like ``wanted`` that none of ``columns`` bears, whatever its case: helper
+    columns under such names leave the input's own columns alone."""
+    taken = {c.lower() for c in columns}
+    out = []
+    for name in wanted:
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        out.append(name)
+    return out
