@@ -16,6 +16,7 @@ import hashlib
 import os
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, islice
 
 import numpy as np
@@ -132,6 +133,13 @@ class TokenizerPair:
         return np.fromiter(map(self.known.__getitem__, segments), np.int64, len(segments))
 
 
+@lru_cache(maxsize=1)
+def pair_of_worker(a_file: str, b_file: str) -> TokenizerPair:
+    """The tokenizers of this Python worker, which its tasks use one after the other: they
+    take long to load, and the segments known so far stay known."""
+    return TokenizerPair(a_file, b_file)
+
+
 def tokens_of(texts: list[str | None], pair: TokenizerPair) -> tuple[pd.DataFrame, pd.DataFrame]:
     """Tokens of A and of B (doc, at, id), with byte offsets that run on from text to text.
     Texts that either side does not give back byte for byte have no tokens."""
@@ -248,10 +256,10 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, frequent_limit:
 
     @F.arrow_udf(ALIGNED)
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pair = TokenizerPair(a_file, b_file)
+        pair = pair_of_worker(a_file, b_file)
         for batch in batches:
             texts = batch.to_pylist()
-            parts = [align(texts[lo:hi], pair) for lo, hi in slices([t or "" for t in texts], 1 << 19)]
+            parts = [align(texts[lo:hi], pair) for lo, hi in slices([t or "" for t in texts], 1 << 18)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([]))
 
     kept = [c for c in docs.columns if c != "text"]
