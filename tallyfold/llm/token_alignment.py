@@ -74,6 +74,9 @@ class Side:
         flat = list(chain.from_iterable(lists))
         self.ids = np.concatenate([self.ids, np.array(flat, np.int64)])
         self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        sizes = np.add.reduceat(np.append(self.sizes[flat], 0), np.cumsum(counts) - counts) * (counts > 0)
+        if sizes.tolist() == list(map(len, raw)) and b"".join(map(self.bytes.__getitem__, flat)) == b"".join(raw):
+            return np.zeros(len(raw), bool)
         token_bytes = map(self.bytes.__getitem__, flat)
         return np.array([b"".join(islice(token_bytes, n)) != text for n, text in zip(counts.tolist(), raw, strict=True)], bool)
 
@@ -259,7 +262,7 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str, frequent_limit:
         pair = pair_of_worker(a_file, b_file)
         for batch in batches:
             texts = batch.to_pylist()
-            parts = [align(texts[lo:hi], pair) for lo, hi in slices([t or "" for t in texts], 1 << 18)]
+            parts = [align(texts[lo:hi], pair) for lo, hi in slices([t or "" for t in texts], 1 << 19)]
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([]))
 
     kept = [c for c in docs.columns if c != "text"]
