@@ -39,6 +39,8 @@ EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 # Marks in the low bits of a word's code, below its hash.
 IS_NUMBER, IS_UNIT, IS_TITLE, ENDS_SENTENCE = 1, 2, 4, 8
 NUMBER_SLOT, NAME_SLOT, UNIT_SLOT = 1, 2, 3
+#: Items of fewer words say too little to be told from ordinary text.
+TELLING_WORDS = 4
 
 
 class WordCodes(dict):
@@ -201,7 +203,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, length: int = 8, leas
 
     An item counts as leaked if consistent passages cover ``least_words`` of its words or
     ``least_share`` of them. Items with fewer words than a window (``length``) match where
-    all their words stand in a row; signs between words, as in 7 + 5, are not compared. A
+    all their words stand in a row, those below ``TELLING_WORDS`` words, such as "yes", only
+    where they are the whole text; signs between words, as in 7 + 5, are not compared. A
     large benchmark is searched for in blocks, with one pass over the documents for each.
     Null and empty texts match nothing; repeated rows of either table give the same row
     once."""
@@ -234,7 +237,8 @@ def leak_column(text: Column, shared: Broadcast, length: int, least_words: int,
                 row = []
                 for k, (covered, longest, exchanged) in find_leaks(words, values, index, length).items():
                     share = covered / len(index.words[k])
-                    if covered >= least_words or share >= least_share:
+                    told = len(index.words[k]) >= TELLING_WORDS or len(words) == len(index.words[k])
+                    if told and (covered >= least_words or share >= least_share):
                         row.append({"item_id": index.ids[k], "matched_words": covered, "item_share": share, "longest_passage": longest, "exchanged": exchanged})
                 out.append(row)
             yield pa.array(out, kind)

@@ -217,26 +217,28 @@ def repeated_strings(docs: DataFrame, length: int) -> DataFrame:
     return copied.union(found)
 
 
-def cut_spans(text: bytes, starts: list[tuple[int, int]], length: int) -> tuple[bytes, int]:
+def cut_spans(text: bytes, starts: list[tuple[int, int]], length: int, least_words: int = 0) -> tuple[bytes, int]:
     """``text`` without the bytes that the strings at ``starts`` cover, and the number of
-    separate pieces that were cut out."""
-    kept, at, spans, end = [], 0, 0, -1
+    separate pieces that were cut out. Pieces of fewer than ``least_words`` words stay."""
+    pieces: list[list[int]] = []
     for start, n in sorted(starts):
-        if start > end:
-            kept.append(text[at:start])
-            spans += 1
-        end = max(end, start + n - 1 + length)
-        at = end
-    kept.append(text[at:])
-    return b"".join(kept), spans
+        end = start + n - 1 + length
+        if pieces and start <= pieces[-1][1]:
+            pieces[-1][1] = max(pieces[-1][1], end)
+        else:
+            pieces.append([start, end])
+    pieces = [p for p in pieces if not least_words or len(text[slice(*p)].split()) >= least_words]
+    kept = [text[a:b] for a, b in zip([0, *(end for _, end in pieces)], [*(start for start, _ in pieces), len(text)], strict=True)]
+    return b"".join(kept), len(pieces)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, least_words: int = 0) -> DataFrame:
     """``docs`` with ``kept_bytes`` (what is left of the UTF-8 text), ``n_bytes``,
     ``n_removed`` and ``n_spans``; columns of these names are replaced.
 
     A byte is removed if any string of ``length`` bytes that covers it also starts
-    anywhere else in ``docs``. Null texts are empty. Repeated rows are occurrences of their
+    anywhere else in ``docs``, unless the whole removed piece has fewer than
+    ``least_words`` words. Null texts are empty. Repeated rows are occurrences of their
     own, so both lose what they share. Every row is returned once."""
     docs = docs.drop("kept_bytes", "n_bytes", "n_removed", "n_spans")
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -247,7 +249,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
 
     @F.arrow_udf("struct<kept: binary, spans: bigint>")
     def cut(texts: pa.Array, places: pa.Array) -> pa.Array:
-        rows = [cut_spans(t.as_py(), [(p["start"], p["n"]) for p in s.as_py()], length) if s.is_valid else (None, 0) for t, s in zip(texts, places, strict=True)]
+        rows = [cut_spans(t.as_py(), [(p["start"], p["n"]) for p in s.as_py()], length, least_words) if s.is_valid else (None, 0) for t, s in zip(texts, places, strict=True)]
         return pa.StructArray.from_arrays([pa.array([k for k, _ in rows], pa.binary()), pa.array([n for _, n in rows], pa.int64())], names=["kept", "spans"])
 
     touched = F.when(F.col("_starts").isNotNull(), F.col("_bytes"))

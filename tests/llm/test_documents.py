@@ -180,6 +180,21 @@ def test_copies_of_short_items_and_of_items_full_of_slots_are_found(spark):
     assert benchmark_leaks.benchmark_leaks(docs, bench.limit(0)).count() == 0
 
 
+def test_one_word_items_only_match_whole_texts(spark):
+    docs = spark.createDataFrame([(0, "well yes of course"), (1, "Yes."), (2, "no")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "yes")], "item_id long, text string")
+    assert [r.doc_id for r in benchmark_leaks.benchmark_leaks(docs, bench).collect()] == [1]
+
+
+def test_only_long_passages_are_cut_if_asked(spark):
+    long, short = made_up(70, 60), "x" * 300
+    docs = spark.createDataFrame([(i, f"{made_up(i, 20)} {long} {made_up(i + 9, 20)} {short}{i}") for i in (1, 2)], "doc_id long, text string")
+    for r in repeated_passages.remove_repeats(docs, length=250, least_words=50).collect():
+        left = r.kept_bytes.decode()
+        assert r.n_spans == 1 and short in left and long[10:-10] not in left
+        assert made_up(r.doc_id, 20)[:-1] in left and made_up(r.doc_id + 9, 20)[1:] in left
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     assert simhash.near_duplicates(empty, 3, 2).count() == 0
