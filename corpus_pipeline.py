@@ -38,9 +38,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes or more that occur again; every document stays, with the
-    rest of its text. Characters that a cut splits go as well."""
-    left = remove_repeats(docs)
+    """Cut passages of over 50 words that occur again; every document stays, with the rest
+    of its text. Characters that a cut splits go as well. Passages are found by their strings
+    of 250 bytes, which 50 words rarely fall below."""
+    left = remove_repeats(docs, length=250, least_words=50)
     rest = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit(BROKEN), F.lit(""))
     cut = F.col("n_removed") > 0
     return left.withColumns(
