@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import naive_bayes as nb
-from ..operators import density, prepare, trees
+from ..operators import density, density_sweep, prepare, trees
 from ..operators.metrics import accuracy_and_weighted_f1, fold_summary
 from ..operators.neighbors import knn_join
 from ..operators.sampling import fold_assign, holdout_split, oversample, test_mask, three_way_split, with_unit
@@ -654,6 +654,16 @@ def dbscan_clusters(spark: SparkSession, root: str, eps: float = 0.6, min_points
     return density.dbscan(dbscan_points(spark, root), "record_id", "vec", eps, min_points)
 
 
+def dbscan_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Density settings that find three clusters with under five noise records, or with
+    over 25 records per unit of area. ``eps`` runs from 0.1 to 1.9, ``min_points`` from 3
+    to 49."""
+    points = dbscan_points(spark, root).select(F.col("record_id").alias("id"), F.col("vec")[0].alias("x"), F.col("vec")[1].alias("y"))
+    found = density_sweep.sweep(points, [i / 10 for i in range(1, 20)], 3, 49)
+    found = found.withColumn("density", F.col("min_points") / (F.pi() * F.col("eps") * F.col("eps")))
+    return found.where("n_clusters = 3 and (n_noise < 5 or density > 25)").select("eps", "min_points", "n_clusters", "n_noise", "density")
+
+
 # Forward selection -----------------------------------------------------------------
 
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from tallyfold.operators import density
+from tallyfold.operators import density, density_sweep
 
 
 def _brute(X, ids, eps, m):
@@ -49,3 +49,24 @@ def test_dbscan_matches_direct_rules(spark):
     df = spark.createDataFrame([(int(ids[i]), X[i].tolist()) for i in range(len(X))], "pid long, vec array<double>")
     got = {r["pid"]: (r["cluster_id"], r["is_core"]) for r in density.dbscan(df, "pid", "vec", 0.4, 4).collect()}
     assert got == _brute(X, ids, 0.4, 4)
+
+
+def test_sweep_equals_each_setting_on_its_own(spark):
+    rng = np.random.default_rng(8)
+    X = np.vstack([rng.normal((0, 0), 0.25, (90, 2)), rng.normal((3, 1), 0.5, (60, 2)), rng.uniform(-4, 6, (50, 2)), np.column_stack([np.arange(12) * 0.5 - 3, np.full(12, -5.0)])])
+    X = np.vstack([X.round(1), X[:5].round(1)])  # many equal points, and pairs at exactly eps
+    ids = np.arange(len(X)) + 7
+    df = spark.createDataFrame([(int(i), *map(float, x)) for i, x in zip(ids, X, strict=True)] + [(999, None, 1.0)], "id long, x double, y double")
+    eps = [0.1, 0.25, 0.5, 1.3, 9.0]
+    got = {(r.eps, r.min_points): (r.n_clusters, r.n_noise) for r in density_sweep.sweep(df, eps, 3, 12).collect()}
+    assert len(got) == len(eps) * 10
+    for (e, m), found in got.items():
+        names = [c for c, _ in _brute(X, ids, e, m).values()]
+        assert found == (len(set(names) - {-1}), names.count(-1)), (e, m)
+
+
+def test_links_between_large_cells():
+    rng = np.random.default_rng(2)
+    a, b = rng.uniform(0, 1, (800, 2)), rng.uniform(0, 1, (700, 2)) + (1.3, 0.4)
+    closest = np.sqrt(((a[:, None] - b[None]) ** 2).sum(-1)).min()
+    assert density_sweep.any_within(a, b, closest) and not density_sweep.any_within(a, b, closest * (1 - 1e-6))
