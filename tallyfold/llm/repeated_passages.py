@@ -261,6 +261,26 @@ def remove_repeats(docs: DataFrame, length: int = 400, least_words: int = 0) ->
     )
 
 
+def sharing_rows(texts: DataFrame, words: int) -> DataFrame:
+    """The ``row``s of ``texts`` (row, text) that have at least ``words`` words in a row in
+    common with another row. Texts are compared by the hashes of all such stretches."""
+
+    @F.arrow_udf("array<bigint>")
+    def stretches(batch: pa.Array) -> pa.Array:
+        out = []
+        for text in batch:
+            codes = np.array([xxhash.xxh3_64_intdigest(w) for w in (text.as_py() or "").split()], np.uint64)
+            total = np.zeros(max(len(codes) - words + 1, 0), np.uint64)
+            for i in range(words):
+                total = total * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + len(total)]
+            out.append(np.unique(total).view(np.int64))
+        return pa.array(out, pa.list_(pa.int64()))
+
+    found = stored(texts.select("row", F.explode(stretches("text")).alias("stretch")), "stretches")
+    common = found.groupBy("stretch").agg(F.min("row").alias("first"), F.max("row").alias("last")).where("first < last")
+    return found.join(common, "stretch", "left_semi").select("row").distinct()
+
+
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document once all passages of 400 bytes or more that occur
     again are gone."""

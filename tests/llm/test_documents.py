@@ -202,3 +202,12 @@ def test_empty_tables(spark):
     assert mixing.mix_sources(empty).count() == 0
     assert language.identify_languages(empty).count() == 0
     assert line_rules.apply_line_rules(empty).count() == 0
+
+
+def test_pipeline_cuts_passages_that_documents_share(spark):
+    shared, refrain = made_up(70, 60), made_up(71, 60)
+    texts = [f"{made_up(1, 20)} {shared} {made_up(2, 20)}", f"{made_up(3, 20)} {shared} {made_up(4, 20)}", f"{refrain} {made_up(5, 9)} {refrain}", None]
+    docs = spark.createDataFrame([(i, t, len(t or ""), "own") for i, t in enumerate(texts)], "doc_id long, text string, n_chars long, row string")
+    got = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert len(got) == 4 and got[3].text is None and got[2].text == texts[2] and {r.row for r in got.values()} == {"own"}
+    assert all(shared[10:-10] not in got[i].text and 150 < got[i].n_chars == len(got[i].text) < 400 for i in (0, 1))
