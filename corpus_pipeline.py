@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyfold.llm.benchmark_leaks import without_leaks
-from tallyfold.llm.common import stored
+from tallyfold.llm.common import free_names, stored
 from tallyfold.llm.language import identify_languages
 from tallyfold.llm.mixing import mix_sources
-from tallyfold.llm.repeated_passages import remove_repeats
+from tallyfold.llm.repeated_passages import remove_repeats, sharing_rows
 from tallyfold.llm.simhash import near_duplicates
 from tallyfold.session import read_table
 
@@ -40,13 +40,18 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages of over 50 words that occur again; every document stays, with the rest
     of its text. Characters that a cut splits go as well. Passages are found by their strings
-    of 250 bytes, which 50 words rarely fall below."""
-    left = remove_repeats(docs, length=250, least_words=50)
+    of 250 bytes, which 50 words rarely fall below. A document that only repeats itself, as
+    with a refrain, is left as it is."""
+    row, shared = free_names(docs.columns, "row", "shared")
+    left = stored(remove_repeats(docs, length=250, least_words=50).withColumn(row, F.monotonically_increasing_id()), "corpus-cut")
+    sharing = sharing_rows(left.where("n_removed > 0").select(F.col(row).alias("row"), "text"), 50)
     rest = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit(BROKEN), F.lit(""))
-    cut = F.col("n_removed") > 0
-    return left.withColumns(
-        {"text": F.when(cut, rest).otherwise(F.col("text")), "n_chars": F.when(cut, F.char_length(rest).cast("long")).otherwise(F.col("n_chars"))}
-    ).select(docs.columns)
+    cut = F.col(shared).isNotNull()
+    return (
+        left.join(sharing.select(F.col("row").alias(row), F.lit(True).alias(shared)), row, "left")
+        .withColumns({"text": F.when(cut, rest).otherwise(F.col("text")), "n_chars": F.when(cut, F.char_length(rest).cast("long")).otherwise(F.col("n_chars"))})
+        .select(docs.columns)
+    )
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
