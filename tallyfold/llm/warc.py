@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyfold.llm.common import stored
 from tallyfold.session import read_table, work_dir
 
 LINE = "\r\n"
@@ -179,6 +180,23 @@ def assemble_transactions(records: DataFrame) -> DataFrame:
     return rows.select("capture_id", "t.*").where("response is not null")
 
 
+def find_originals(captures: DataFrame, heavy: int = 1000) -> DataFrame:
+    """``captures`` (capture_id, page_id, record_type, original) with ``refers_to``, the page
+    whose response a revisit stands for; null for responses, and for revisits of a response
+    that is not in the archives.
+
+    Only revisits are looked up. A response that more than one in ``heavy`` revisits name is
+    sent to them: there are fewer than ``heavy`` of these, however many copies they have."""
+    revisits = captures.where("record_type = 'revisit'")
+    named = revisits.groupBy("original").agg(F.count("*").alias("copies"))
+    total = revisits.count()
+    responses = captures.where("record_type = 'response'")
+    pages = responses.groupBy(F.col("capture_id").alias("original")).agg(F.max("page_id").alias("refers_to"))
+    often = F.broadcast(named.where(F.col("copies") * heavy > total).join(pages, "original", "left").drop("copies"))
+    found = revisits.join(often, "original").unionByName(revisits.join(often, "original", "left_anti").join(pages, "original", "left"))
+    return found.unionByName(responses.withColumn("refers_to", F.lit(None).cast("long")))
+
+
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages, read the archives back and describe each capture."""
     path = work_dir(spark, "warc")
@@ -189,8 +207,7 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
         F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"),
         F.col("response.kind").alias("record_type"),
-        F.col("response.refers_to").alias("_original"),
+        F.col("response.refers_to").alias("original"),
         F.get_json_object("metadata.body", "$.url").alias("url"),
     )
-    originals = captures.where("record_type = 'response'").groupBy(F.col("capture_id").alias("_original")).agg(F.max("page_id").alias("refers_to"))
-    return captures.join(originals, "_original", "left").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+    return find_originals(stored(captures, "captures")).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")

@@ -36,3 +36,26 @@ def test_archive_round_trip(spark, tmp_path):
     want = [("revisit" if i in (1, 2) else "response", len((h or "").encode()), hashlib.sha1((h or "").encode()).hexdigest()) for i, _, h in pages]
     assert kinds == sorted(want)
     assert {r.response.body for r in rows if r.response.kind == "response"} == {long_page, "short", ""}
+
+
+def test_revisits_name_the_page_they_repeat(spark, tmp_path):
+    texts = ["a" * 1200, "b" * 1500, "é" * 500, "c" * 999, None, ""]
+    pages = [(i, f"http://h/{i}", texts[i % 2 if i < 40 else i % 6]) for i in range(60)]
+    spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    want = {}
+    for i, _, html in pages:
+        last = max(j for j, _, other in pages if (other or "") == (html or ""))
+        want[i] = last if len((html or "").encode()) >= 1000 and last != i else None
+    got = warc.archived_pages(spark, str(tmp_path)).collect()
+    assert {r.page_id: r.refers_to for r in got} == want and len(got) == len(pages)
+    assert all((r.record_type == "revisit") == (r.refers_to is not None) for r in got)
+
+
+def test_revisits_of_rare_and_missing_responses(spark):
+    rows = [("r1", 1, "response", None), ("r2", 2, "response", None), ("v0", 5, "revisit", "gone"), ("v1", 6, "revisit", "r2")]
+    rows += [(f"w{i}", 10 + i, "revisit", "r1") for i in range(8)]
+    captures = spark.createDataFrame(rows, "capture_id string, page_id long, record_type string, original string")
+    for heavy in (1, 3, 1000):
+        got = {r.page_id: r.refers_to for r in warc.find_originals(captures, heavy).collect()}
+        assert got == {1: None, 2: None, 5: None, 6: 2} | {10 + i: 1 for i in range(8)}
+    assert warc.find_originals(captures.limit(0)).count() == 0
