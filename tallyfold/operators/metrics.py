@@ -65,6 +65,12 @@ def accuracy_and_weighted_f1(df: DataFrame, label: str, pred: str, group: list[s
     )
 
 
+def balanced_accuracy(df: DataFrame, label: str, pred: str) -> float:
+    """Mean over the true classes of the share predicted right; 0 without rows."""
+    per = df.groupBy(label).agg(F.avg((F.col(label) == F.col(pred)).cast("double")).alias("recall"))
+    return per.agg(F.avg("recall")).first()[0] or 0.0
+
+
 def detection_counts(df: DataFrame, truth: str, pred: str, group: list[str] | None = None, positive: int = -1) -> DataFrame:
     """Correct, missed and false positives with -1 as the positive class, plus recall,
     precision and F1 (0/0 is 0)."""

@@ -13,8 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import DecisionTreeClassifier, LinearSVC, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,6 +22,7 @@ from pyspark.sql import types as T
 
 from ..operators import naive_bayes as nb
 from ..operators import density, density_sweep, prepare, trees
+from ..operators.kernel import balanced_kernel_svm
 from ..operators.metrics import accuracy_and_weighted_f1, fold_summary
 from ..operators.neighbors import knn_join
 from ..operators.sampling import fold_assign, holdout_split, oversample, test_mask, three_way_split, with_unit
@@ -769,32 +769,11 @@ def landmark_mds(spark: SparkSession, root: str, dims: int = 3, n_landmarks: int
 # Kernel support-vector classifier ----------------------------------------------------
 
 
-def kernel_svm_classify(spark: SparkSession, root: str, n_features: int = 300, gamma: float | None = None, seed: int = 221) -> DataFrame:
-    """Radial-kernel SVM approximated with random Fourier features.
-
-    Lab values are imputed (training medians) and standardised on the training
-    part; z(x) = sqrt(2/D) cos(W x + b) with W ~ N(0, 2 gamma I) and b ~ U(0, 2 pi)
-    makes z(x).z(y) approximate exp(-gamma |x - y|^2), so MLlib's distributed
-    linear SVM on z fits the kernel machine without an n x n kernel matrix. gamma
-    defaults to 1 / (number of features), as in common libraries. Rows:
-    (record_id, label, pred) for the test part."""
+def kernel_svm_classify(spark: SparkSession, root: str) -> DataFrame:
+    """Radial-kernel SVM on standardised lab values, with equal weight for both labels and
+    a kernel width chosen on held-out training records; (record_id, label, pred) for the
+    test part."""
     df = _model_table(spark, root).drop("features")
-    train = df.filter(~F.col("is_test"))
-    params = prepare.fit_standard(train, LABS)
-    scaled = prepare.apply_standard(df, params).fillna(0.0, subset=LABS)
-    g = gamma if gamma is not None else 1.0 / len(LABS)
-    rng = np.random.default_rng(seed)
-    W = rng.normal(scale=math.sqrt(2 * g), size=(n_features, len(LABS)))
-    b = rng.uniform(0, 2 * math.pi, size=n_features)
-    scale = math.sqrt(2.0 / n_features)
-
-    def lift(batches):
-        for pdf in batches:
-            X = pdf[LABS].to_numpy(dtype="float64")
-            Z = scale * np.cos(X @ W.T + b)
-            yield pd.DataFrame({"record_id": pdf["record_id"].to_numpy(), "label": pdf["label"].to_numpy(), "is_test": pdf["is_test"].to_numpy(), "z": list(Z)})
-
-    lifted = scaled.select("record_id", "label", "is_test", *LABS).mapInPandas(lift, "record_id long, label double, is_test boolean, z array<double>")
-    data = lifted.withColumn("features", array_to_vector("z")).drop("z").cache()
-    model = LinearSVC(maxIter=50, regParam=0.001).fit(data.filter(~F.col("is_test")))
-    return _scored(model, data.filter("is_test"))
+    scaled = prepare.apply_standard(df, prepare.fit_standard(df.filter(~F.col("is_test")), LABS)).fillna(0.0, subset=LABS)
+    found = balanced_kernel_svm(scaled, "record_id", LABS)
+    return found.select("record_id", F.col("label").cast("int").alias("label"), F.col("prediction").cast("int").alias("pred"))
