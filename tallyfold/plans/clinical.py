@@ -24,7 +24,7 @@ from ..operators import naive_bayes as nb
 from ..operators import density, density_sweep, prepare, trees
 from ..operators.kernel import balanced_kernel_svm
 from ..operators.metrics import accuracy_and_weighted_f1, fold_summary
-from ..operators.neighbors import knn_join
+from ..operators.pivot_neighbors import pruned_knn
 from ..operators.sampling import fold_assign, holdout_split, oversample, test_mask, three_way_split, with_unit
 from ..operators.stats import best_per_key, pairwise_correlations, threshold_candidates
 from ..session import read_table, work_dir
@@ -381,7 +381,7 @@ def _knn_votes(train: DataFrame, test: DataFrame, cols: list[str], ks: list[int]
     kmax = max(ks)
     tr = train.select("record_id", F.array(*cols).alias("v"), "label")
     te = test.select("record_id", F.array(*cols).alias("v"), "label")
-    nn = knn_join(te, tr, kmax, "record_id", "v", "record_id", "v")
+    nn = pruned_knn(te, tr, kmax, "record_id", "v", "record_id", "v")
     nn = nn.join(tr.select(F.col("record_id").alias("neighbour_id"), F.col("label").alias("nlabel")), on="neighbour_id")
     kcol = F.explode(F.array(*[F.lit(k) for k in ks])).alias("k")
     per_k = nn.select(kcol, "*").filter(F.col("rank") <= F.col("k"))
