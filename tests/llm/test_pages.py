@@ -25,6 +25,29 @@ def test_template_text_is_learnt_per_host(spark):
     assert (got[6].text, got[7].text, got[7].n_chars) == ("alone", "", 0)
 
 
+def test_all_pages_decide_what_is_template(spark):
+    """Two layouts without telling names, page numbers in class names, copies of an article, a
+    heading that few pages share, and a template text amid a long list."""
+    plain = "<body class='p postid-{0}'><div>Join us today</div><div><h2>{1}</h2><p>{2}</p></div><div>All about us</div></body>"
+    listed = "<body><section><p>Best offers</p>{2}<h2>{1}</h2></section></body>"
+    rows = []
+    for i in range(40):
+        body = f"story{i} " * (9 + i)
+        items = "".join(f"<p>item {i} {k}</p>" for k in range(110)) + "<p>Our shop is open</p>" + "".join(f"<p>thing {i} {k}</p>" for k in range(110 + i % 2))
+        heading = "Shared heading" if i < 6 else f"Heading {i}"
+        rows.append((i, f"http://h.example/{i}", listed.format(i, heading, items) if i % 4 == 0 else plain.format(i, heading, body), "own"))
+    rows += [(100 + i, f"http://h.example/c{i}", plain.format(i, "Copied", "copied text " * 20 + str(i)), "own") for i in range(15)]
+    rows += [(200, "http://h.example/deep", "<div>" * 3000 + "deep", "own"), (201, "http://h.example/deeper", "<div>" * 3000 + "deeper", "own")]
+    df = spark.createDataFrame(rows, "page_id long, url string, html string, _host string")
+    got = {r.page_id: r for r in main_text.extract_main_text(df).collect()}
+    assert got[1].text == "Shared heading\n" + ("story1 " * 10).strip()
+    assert got[7].text == "Heading 7\n" + ("story7 " * 16).strip()
+    assert got[103].text == "Copied\n" + "copied text " * 20 + "3"
+    assert got[8].text.split("\n")[0] == "item 8 0" and got[8].text.endswith("Heading 8") and "Our shop" not in got[8].text
+    assert got[200].text == "deep" and {r["_host"] for r in got.values()} == {"own"} and len(got) == len(rows)
+    assert main_text.extract_main_text(df.limit(0)).count() == 0
+
+
 def test_archive_round_trip(spark, tmp_path):
     long_page = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 60
     pages = [(1, "http://a/1", long_page), (2, "http://a/2", long_page), (9, "http://a b/\r\n9", long_page), (4, None, "short"), (5, "u", "short"), (6, "u", None), (6, "u", None)]
