@@ -37,3 +37,11 @@ def test_most_cells_are_skipped(spark):
     sizes = cells.groupBy("_cell").agg(F.count("*").alias("n"))
     compared = asked.join(sizes, "_cell").agg(F.sum("n")).first()[0]
     assert cells.count() == 4000 and compared < 0.15 * 4000 * 4000
+
+
+def test_queries_visit_few_cells_in_more_dimensions(spark):
+    points = np.random.default_rng(4).normal(size=(4000, 6))
+    df = table(spark, points, np.zeros(4000))
+    asked, _ = pivot_visits(df, df, 5, "v", "id", "v", "g")
+    # Of 64 cells; nearly all of them if only distances to pivots bound the neighbours.
+    assert asked.count() < 0.5 * 64 * 4000
