@@ -29,9 +29,9 @@ def any_within(a: np.ndarray, b: np.ndarray, eps: float) -> bool:
     """Whether a point of ``a`` lies within ``eps`` of one of ``b``. Boxes around the
     points settle most cases; the larger set is halved where they do not."""
     low, high = np.maximum(a.min(0) - b.max(0), b.min(0) - a.max(0)), np.maximum(a.max(0) - b.min(0), b.max(0) - a.min(0))
-    if np.hypot(*np.maximum(low, 0)) > eps * (1 + 1e-9):
+    if np.linalg.norm(np.maximum(low, 0)) > eps * (1 + 1e-9):
         return False
-    if np.hypot(*high) <= eps * (1 - 1e-9):
+    if np.linalg.norm(high) <= eps * (1 - 1e-9):
         return True
     if len(a) * len(b) <= 4096:
         return bool((np.sqrt(((a[:, None] - b[None]) ** 2).sum(-1)) <= eps).any())

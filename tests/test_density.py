@@ -51,6 +51,26 @@ def test_dbscan_matches_direct_rules(spark):
     assert got == _brute(X, ids, 0.4, 4)
 
 
+def test_dbscan_of_many_points_within_eps(spark):
+    """30,000 points have 450 million pairs within eps, which no table should hold."""
+    df = spark.range(1, 30_001, numPartitions=8).selectExpr("id as pid", "array(id / 1e5, id % 100 / 1e3) as vec")
+    found = density.dbscan(df, "pid", "vec", 1.0, 50).groupBy("cluster_id", "is_core").count().collect()
+    assert [tuple(r) for r in found] == [(1, True, 30_000)]
+
+
+def test_dbscan_links_cells_by_their_points(spark):
+    """A dense cell, and cells that only touch by points in their middle; in the plane and
+    in space."""
+    rng = np.random.default_rng(11)
+    bow = np.column_stack([np.r_[np.linspace(0, 0.2, 6), np.linspace(0.2, 0, 6)], np.linspace(0, 0.65, 12)])
+    flat = np.vstack([rng.uniform(2.9, 3.4, (1500, 2)), bow, bow * (-1, 1) + (1.36, 0), rng.uniform(-3, 6, (60, 2))])
+    for X in (flat, np.vstack([rng.normal(0, 0.4, (250, 3)), rng.uniform(-2, 3, (80, 3))])):
+        ids = rng.permutation(len(X)) + 5
+        df = spark.createDataFrame([(int(i), x.tolist()) for i, x in zip(ids, X, strict=True)], "pid long, vec array<double>")
+        got = {r["pid"]: (r["cluster_id"], r["is_core"]) for r in density.dbscan(df, "pid", "vec", 1.0, 6).collect()}
+        assert got == _brute(X, ids, 1.0, 6)
+
+
 def test_sweep_equals_each_setting_on_its_own(spark):
     rng = np.random.default_rng(8)
     X = np.vstack([rng.normal((0, 0), 0.25, (90, 2)), rng.normal((3, 1), 0.5, (60, 2)), rng.uniform(-4, 6, (50, 2)), np.column_stack([np.arange(12) * 0.5 - 3, np.full(12, -5.0)])])
