@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import factor_graph as fg
 from ..session import read_table, work_dir
-from ..sources.tables import read_snapshot, replace_keys
+from ..sources.tables import merge_latest, read_snapshot
 from ..streaming import latest
 
 TARGET = "fault"
@@ -67,8 +67,8 @@ def start_evidence_stream(spark: SparkSession, root: str, base: str, available_n
 
     Each micro-batch's rows are stored under ``base``/evidence/batch=<id> (a replayed
     batch rewrites the same folder), the posteriors of the cases it touches are
-    recomputed from all their stored rows, and the next snapshot of
-    ``base``/marginals replaces those cases' rows. Progress is checkpointed under
+    recomputed from all their stored rows, and merged into the table ``base``/marginals,
+    where a later batch replaces a case's rows. Progress is checkpointed under
     ``base``/checkpoint, so a restart resumes after the last committed batch."""
     f = factors(spark, root).cache()
     source = os.path.join(root, "case_evidence.parquet")
@@ -83,7 +83,7 @@ def start_evidence_stream(spark: SparkSession, root: str, base: str, available_n
         rows = spark.read.parquet(store).select("case_id", "var", "state", "weight").join(touched, on="case_id", how="left_semi")
         kept, _ = fg.clean_evidence(rows, f)
         post = fg.posterior_marginals(spark, f, kept)
-        replace_keys(spark, table, post, touched, ["case_id"])
+        merge_latest(spark, table, post.withColumn("batch", F.lit(batch_id).cast("long")), ["case_id", "var", "state"], ["batch"])
         touched.unpersist()
 
     writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", os.path.join(base, "checkpoint"))

@@ -41,3 +41,14 @@ def test_merge_latest_is_idempotent_and_order_free(spark):
     tables.merge_latest(spark, folder, first, ["k"], ["t"])
     got = sorted(tuple(r) for r in tables.read_snapshot(spark, folder).collect())
     assert got == [(1, 12, "b"), (2, 5, "c"), (3, 1, "d")]
+
+
+def test_many_merges_do_not_rewrite_the_table_each_time(spark, tmp_path):
+    folder = str(tmp_path / "current")
+    for i in range(7):
+        tables.merge_latest(spark, folder, spark.range(i * 10, i * 10 + 20).selectExpr("id as k", f"{i} as t"), ["k"], ["t"])
+    got = {r["k"]: r["t"] for r in tables.read_snapshot(spark, folder).collect()}
+    assert got == {k: min(k // 10, 6) for k in range(80)}
+    assert {r["k"]: r["t"] for r in tables.read_snapshot(spark, folder, 3).collect()} == {k: min(k // 10, 2) for k in range(40)}
+    written = spark.read.option("recursiveFileLookup", True).schema("k long").parquet(*[p for p in map(str, (tmp_path / "current").iterdir()) if "=" in p]).count()
+    assert written <= 3 * 7 * 20
