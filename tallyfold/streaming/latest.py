@@ -20,18 +20,19 @@ from pyspark.sql.types import StructType
 from ..sources.tables import merge_latest
 
 
-def parquet_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 512 << 20) -> DataFrame:
     """A file stream over a Parquet table: a folder of part files, or a single file
-    (streamed from its folder, filtered to that file name)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    (streamed from its folder, filtered to that file name). A batch takes new files up to
+    ``bytes_per_batch``, and one file at least, so that small files share a batch."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     if os.path.isdir(path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path) or ".")
 
 
 def start_latest(stream: DataFrame, table: str, key: list[str], order: list[str], checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start a query that merges every micro-batch into ``table``; a new complete
-    snapshot of the current state is written after each batch."""
+    """Start a query that merges every micro-batch into ``table``, which ``read_snapshot``
+    reads: it holds the current state after each batch."""
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
