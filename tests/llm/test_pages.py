@@ -48,6 +48,14 @@ def test_all_pages_decide_what_is_template(spark):
     assert main_text.extract_main_text(df.limit(0)).count() == 0
 
 
+def test_every_page_proposes_template_texts(spark):
+    """A notice that stands on 25 of 400 pages, but on all that have such a place."""
+    page = "<body><div><p>{}</p></div>{}</body>"
+    rows = [(i, f"http://h.example/{i}", page.format(f"story{i} " * 9, "<section><p>Moved here</p></section>" if i % 16 == 3 else "")) for i in range(400)]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: ("story%d " % i * 9).strip() for i in range(400)}
+
+
 def test_archive_round_trip(spark, tmp_path):
     long_page = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 60
     pages = [(1, "http://a/1", long_page), (2, "http://a/2", long_page), (9, "http://a b/\r\n9", long_page), (4, None, "short"), (5, "u", "short"), (6, "u", None), (6, "u", None)]
