@@ -43,7 +43,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     of 250 bytes, which 50 words rarely fall below. A document that only repeats itself, as
     with a refrain, is left as it is."""
     row, shared = free_names(docs.columns, "row", "shared")
-    left = stored(remove_repeats(docs, length=250, least_words=50).withColumn(row, F.monotonically_increasing_id()), "corpus-cut")
+    found = remove_repeats(docs, length=250, least_words=50).withColumn(row, F.monotonically_increasing_id())
+    left = stored(found.withColumn("kept_bytes", F.when(F.col("n_removed") > 0, F.col("kept_bytes"))), "corpus-cut")
     sharing = sharing_rows(left.where("n_removed > 0").select(F.col(row).alias("row"), "text"), 50)
     rest = F.replace(F.make_valid_utf8(F.col("kept_bytes").cast("string")), F.lit(BROKEN), F.lit(""))
     cut = F.col(shared).isNotNull()

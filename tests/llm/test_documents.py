@@ -14,6 +14,7 @@ import xxhash
 
 import corpus_pipeline
 from tallyfold.llm import benchmark_leaks, language, line_rules, mixing, quality, repeated_passages, simhash, tokens
+from tallyfold.session import work_dir
 
 WORDS = "alpha beta gamma delta epsilon zeta eta theta iota kappa lambda mu nu xi omicron pi rho sigma tau upsilon phi chi psi omega".split()
 
@@ -211,3 +212,13 @@ def test_pipeline_cuts_passages_that_documents_share(spark):
     got = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert len(got) == 4 and got[3].text is None and got[2].text == texts[2] and {r.row for r in got.values()} == {"own"}
     assert all(shared[10:-10] not in got[i].text and 150 < got[i].n_chars == len(got[i].text) < 400 for i in (0, 1))
+
+
+def test_shared_stretches_are_not_stored(spark):
+    """Made-up texts: three share ten words, one only repeats itself."""
+    shared = " ".join(f"w{i}" for i in range(10))
+    texts = spark.createDataFrame([(1, f"a {shared}"), (2, f"{shared} b"), (3, shared), (4, "x y " * 20), (5, None)], "row long, text string")
+    work = os.path.dirname(work_dir(spark, "any"))
+    before = set(os.listdir(work)) if os.path.exists(work) else set()
+    assert {r.row for r in repeated_passages.sharing_rows(texts, 10).collect()} == {1, 2, 3}
+    assert before == (set(os.listdir(work)) if os.path.exists(work) else set())
