@@ -1,15 +1,16 @@
-"""Binary decision trees grown level by level with Spark aggregations.
-
-Each level runs one aggregation over the rows of all open nodes, giving counts per
-(node, feature, value, label); that histogram, not the rows, comes to the driver,
-where the best threshold of each node is chosen. Rows are routed to nodes by a
-nested CASE expression of the tree so far, so no per-level copy is written. The node table is the model: (path, depth, feature, threshold, n,
-n_pos, entropy, gain, ratio, prediction).
+"""Binary decision trees grown level by level.
+
+Rows with equal features and label always stay together, so a tree is grown on these
+patterns and their counts. While nodes hold many patterns, each level is one aggregation
+of counts per (node, feature, value); that histogram, not the rows, comes to the driver,
+where the best threshold of each node is chosen. Nodes with fewer patterns are finished by
+one task each, in the same way. The node table is the model: (path, depth, feature,
+threshold, n, n_pos, entropy, gain, ratio, prediction).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field, fields
 
 import numpy as np
 import pandas as pd
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 
 from .stats import entropy_bits
 
+#: A node with at most this many patterns is finished in one task.
+TASK_PATTERNS = 50_000
+NODE_SCHEMA = "path string, depth int, n long, n_pos long, feature string, threshold double, gain double, ratio double"
+
 
 @dataclass
 class Node:
@@ -48,22 +53,22 @@ class Tree:
         return sorted(self.nodes.values(), key=lambda nd: (nd.depth, nd.path))
 
 
-def level_histogram(df: DataFrame, tree: Tree, open_paths: list[str], label: str, weight: Column | None = None) -> pd.DataFrame:
-    """Counts per (node, feature, value, label) of the rows reaching the open nodes.
+def level_histogram(patterns: DataFrame, tree: Tree, open_paths: list[str], label: str) -> pd.DataFrame:
+    """Rows (c), positive rows (w1) and patterns (k) per node, feature and value, for the
+    open nodes. ``patterns``: features, label and ``_n``, their number of rows.
 
     One Spark aggregation per tree level; like MLlib's tree learner, the small
     per-node histogram is what reaches the driver, never the rows. Its size is
-    bounded by open nodes x features x distinct values x classes.
+    bounded by open nodes x features x distinct values.
     """
     path = _case(tree, "root", None, lambda nd: F.lit(nd.path))
     stack = F.explode(
         F.array(*[F.struct(F.lit(i).alias("idx"), F.col(f).cast("double").alias("value")) for i, f in enumerate(tree.features)])
     )
-    w = weight if weight is not None else F.lit(1.0)
-    rows = df.select(path.alias("_path"), F.col(label).cast("int").alias("_y"), w.alias("_w"), stack.alias("_f"))
+    rows = patterns.select(path.alias("_path"), F.col(label).cast("int").alias("_y"), "_n", stack.alias("_f"))
     rows = rows.filter(F.col("_path").isin(open_paths) & F.col("_f.value").isNotNull())
     agg = rows.groupBy("_path", F.col("_f.idx").alias("idx"), F.col("_f.value").alias("value")).agg(
-        F.sum("_w").alias("w"), F.sum(F.when(F.col("_y") == 1, F.col("_w")).otherwise(0.0)).alias("w1"), F.count(F.lit(1)).alias("c")
+        F.sum("_n").alias("c"), F.sum(F.when(F.col("_y") == 1, F.col("_n")).otherwise(0)).alias("w1"), F.count(F.lit(1)).alias("k")
     )
     return agg.toPandas()
 
@@ -83,40 +88,64 @@ def best_splits(hist: pd.DataFrame, min_child: int, min_gain: float, criterion:
     needs ``min_child`` rows and the gain must exceed ``min_gain``. The highest
     score (rounded to 9 places) wins; ties go to the lowest feature index, then the
     lowest threshold."""
-    out: dict[str, dict] = {}
     if hist.empty:
-        return out
+        return {}
     hist = hist.sort_values(["_path", "idx", "value"], kind="mergesort")
-    for (path, idx), g in hist.groupby(["_path", "idx"], sort=True):
-        c = g["c"].to_numpy(dtype="float64")
-        p = g["w1"].to_numpy(dtype="float64")
-        n_l = np.cumsum(c)
-        p_l = np.cumsum(p)
-        n, n_pos = n_l[-1], p_l[-1]
-        n_r, p_r = n - n_l, n_pos - p_l
-        parent = _h(np.array([n - n_pos]), np.array([n_pos]))[0]
-        gain = parent - (n_l / n) * _h(n_l - p_l, p_l) - (n_r / n) * _h(n_r - p_r, p_r)
-        split_info = _h(n_l, n_r)
-        ok = (n_l >= min_child) & (n_r >= min_child) & (gain > min_gain)
-        if criterion == "ratio":
-            ok &= split_info > 0
-            with np.errstate(divide="ignore", invalid="ignore"):
-                score = np.where(split_info > 0, gain / np.where(split_info > 0, split_info, 1.0), -np.inf)
-        else:
-            score = gain
-        if not ok.any():
-            continue
-        score = np.round(np.where(ok, score, -np.inf), 9)
-        j = int(np.argmax(score))  # first maximum: the lowest threshold
-        cand = {
-            "score": score[j], "idx": int(idx), "t": float(g["value"].iloc[j]), "gain": float(gain[j]),
-            "split_info": float(split_info[j]), "n_l": int(n_l[j]), "pos_l": int(round(p_l[j])),
-            "n_r": int(n_r[j]), "pos_r": int(round(p_r[j])),
-        }
-        cur = out.get(path)
-        if cur is None or cand["score"] > cur["score"]:
-            out[path] = cand
-    return out
+    own = hist.groupby(["_path", "idx"], sort=False)[["c", "w1", "k"]]
+    n_l, p_l, k_l = own.cumsum().to_numpy(dtype="float64").T
+    n, n_pos, k = own.transform("sum").to_numpy(dtype="float64").T
+    n_r, p_r = n - n_l, n_pos - p_l
+    gain = _h(n - n_pos, n_pos) - (n_l / n) * _h(n_l - p_l, p_l) - (n_r / n) * _h(n_r - p_r, p_r)
+    split_info = _h(n_l, n_r)
+    ok = (n_l >= min_child) & (n_r >= min_child) & (gain > min_gain)
+    score = gain
+    if criterion == "ratio":
+        ok &= split_info > 0
+        score = gain / np.where(split_info > 0, split_info, 1.0)
+    found = pd.DataFrame({
+        "path": hist["_path"].to_numpy(), "score": np.round(score, 9), "idx": hist["idx"].to_numpy(), "t": hist["value"].to_numpy(),
+        "gain": gain, "split_info": split_info, "n_l": n_l, "pos_l": p_l, "k_l": k_l, "n_r": n_r, "pos_r": p_r, "k_r": k - k_l,
+    })[ok]
+    best = found.sort_values(["path", "score", "idx", "t"], ascending=[True, False, True, True]).drop_duplicates("path")
+    return {r["path"]: r for r in best.to_dict("records")}
+
+
+def split_nodes(tree: Tree, chosen: dict[str, dict]) -> dict[str, int]:
+    """Split the nodes in ``chosen``; returns the new nodes with both labels and their
+    number of patterns."""
+    mixed = {}
+    for path, r in sorted(chosen.items()):
+        node = tree.nodes[path]
+        node.feature, node.threshold, node.gain = tree.features[int(r["idx"])], float(r["t"]), float(r["gain"])
+        node.ratio = float(r["gain"] / r["split_info"]) if r["split_info"] else None
+        for side in "lr":
+            child = Node(f"{path}.{side}", node.depth + 1, int(r[f"n_{side}"]), int(r[f"pos_{side}"]))
+            tree.nodes[child.path] = child
+            if 0 < child.n_pos < child.n:
+                mixed[child.path] = int(r[f"k_{side}"])
+    return mixed
+
+
+def finish_node(pdf: pd.DataFrame, features: list[str], label: str, max_depth: int | None, **rules) -> list[Node]:
+    """The subtree below one node, given by its patterns (``_path``, features, label, ``_n``)."""
+    values, count = pdf[features].to_numpy(dtype="float64"), pdf["_n"].to_numpy()
+    positive = np.where(pdf[label] == 1, count, 0)
+    top = pdf["_path"].iloc[0]
+    tree = Tree(features, {top: Node(top, top.count("."), int(count.sum()), int(positive.sum()))})
+    at, depth, todo = pdf["_path"].to_numpy(dtype=object), top.count("."), [top]
+    while todo and (max_depth is None or depth < max_depth):
+        open_rows = np.flatnonzero(pd.Series(at).isin(todo))
+        stacked = pd.DataFrame({
+            "_path": np.repeat(at[open_rows], len(features)), "idx": np.tile(np.arange(len(features)), len(open_rows)), "value": values[open_rows].ravel(),
+            "c": np.repeat(count[open_rows], len(features)), "w1": np.repeat(positive[open_rows], len(features)), "k": 1,
+        })
+        chosen = best_splits(stacked.groupby(["_path", "idx", "value"], as_index=False).sum(), **rules)
+        todo = list(split_nodes(tree, chosen))
+        for i in open_rows:
+            if r := chosen.get(at[i]):
+                at[i] += ".l" if values[i, int(r["idx"])] <= r["t"] else ".r"
+        depth += 1
+    return list(tree.nodes.values())
 
 
 def grow_tree(
@@ -131,32 +160,30 @@ def grow_tree(
     """Grow a tree on rows of ``df`` (features and label non-null), level by level.
 
     criterion 'gain' picks the highest information gain; 'ratio' the highest gain
-    ratio among candidates with gain > min_gain (C4.5 style, no pruning). Rows are
-    routed by the nested CASE expression of the tree grown so far.
+    ratio among candidates with gain > min_gain (C4.5 style, no pruning).
     """
     tree = Tree(list(features))
-    rows = df.select(*features, label).cache()
-    stats = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label).cast("long")).alias("p")).first()
-    tree.nodes["root"] = Node("root", 0, int(stats["n"]), int(stats["p"] or 0))
-    open_paths = ["root"] if 0 < tree.nodes["root"].n_pos < tree.nodes["root"].n else []
+    rules = {"min_child": min_child, "min_gain": min_gain, "criterion": criterion}
+    patterns = df.groupBy(*features, label).agg(F.count(F.lit(1)).alias("_n")).cache()
+    stats = patterns.agg(F.sum("_n").alias("n"), F.sum(F.col(label).cast("long") * F.col("_n")).alias("p"), F.count(F.lit(1)).alias("k")).first()
+    root = tree.nodes["root"] = Node("root", 0, int(stats["n"] or 0), int(stats["p"] or 0))
+    todo = {"root": stats["k"]} if 0 < root.n_pos < root.n else {}
+    small: list[str] = []
     depth = 0
-    while open_paths and (max_depth is None or depth < max_depth):
-        hist = level_histogram(rows, tree, open_paths, label)
-        chosen = best_splits(hist, min_child, min_gain, criterion)
-        next_open = []
-        for path in sorted(chosen):
-            r = chosen[path]
-            node = tree.nodes[path]
-            node.feature, node.threshold, node.gain = features[r["idx"]], r["t"], r["gain"]
-            node.ratio = r["gain"] / r["split_info"] if r["split_info"] else None
-            for side, n, p in (("l", r["n_l"], r["pos_l"]), ("r", r["n_r"], r["pos_r"])):
-                child = f"{path}.{side}"
-                tree.nodes[child] = Node(child, depth + 1, n, p)
-                if 0 < p < n:
-                    next_open.append(child)
-        open_paths = next_open
+    while todo and (max_depth is None or depth < max_depth):
+        small += [path for path, k in todo.items() if k <= TASK_PATTERNS]
+        large = [path for path, k in todo.items() if k > TASK_PATTERNS]
+        todo = split_nodes(tree, best_splits(level_histogram(patterns, tree, large, label), **rules)) if large else {}
         depth += 1
-    rows.unpersist()
+    if small:
+
+        def finish(pdf: pd.DataFrame) -> pd.DataFrame:
+            return pd.DataFrame([astuple(nd) for nd in finish_node(pdf, features, label, max_depth, **rules)], columns=[f.name for f in fields(Node)])
+
+        path = _case(tree, "root", None, lambda nd: F.lit(nd.path))
+        below = patterns.withColumn("_path", path).where(F.col("_path").isin(small)).groupBy("_path").applyInPandas(finish, NODE_SCHEMA)
+        tree.nodes |= {r["path"]: Node(**r.asDict()) for r in below.collect()}
+    patterns.unpersist()
     return tree
 
 
