@@ -34,7 +34,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     own = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5("text").alias("digest"))
     marked = docs.withColumn("own", own)
     first = near_duplicates(marked, words=3, max_bits=2, key="own").select(F.col("component_id").alias("own")).distinct()
-    return marked.join(first, "own", "left_semi").dropDuplicates(["own"]).select(docs.columns)
+    # A merge join on columns of one type leaves the texts placed by ``own``, so dropping repeats does not move them again.
+    marked = marked.withColumn("own", F.col("own").cast(first.schema["own"].dataType))
+    return marked.join(first.hint("merge"), "own", "left_semi").dropDuplicates(["own"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

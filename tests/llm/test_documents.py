@@ -62,6 +62,21 @@ def test_one_document_of_each_group_stays_whatever_its_id(spark):
     assert Counter((r.doc_id, r.text) for r in kept) == Counter([(None, a), (None, b), (7, c), (7, d), (3, e), (9, None)])
 
 
+def test_dropping_near_duplicates_moves_texts_once(spark, capsys):
+    docs = spark.createDataFrame([(1, "one two three four"), (2, "five six seven eight")], "doc_id long, text string")
+    capsys.readouterr()
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        corpus_pipeline.keep_one_of_each_group(spark, docs, "").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    plan = capsys.readouterr().out
+    # Only the columns of documents are followed here; finding the groups moves fingerprints.
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning(" in line and "own#" in line]
+    assert len(moved) == 2, plan  # the texts and the ids that stay
+
+
 def test_repeated_passages(docs, monkeypatch):
     size = 40
     rows = docs.where("doc_id <> 49").select("doc_id", "text").collect()
